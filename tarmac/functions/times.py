@@ -51,7 +51,7 @@ def minutes_between(start: Column, end: Column) -> Column:
 def is_rfc3339(text: Column | str) -> Column:
     """True when the text is an RFC 3339 date-time with a valid calendar date and clock."""
     t = _col(text)
-    date_ok = F.try_to_date(F.substring(t, 1, 10), F.lit("yyyy-MM-dd")).isNotNull()
+    date_ok = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
     hh = F.substring(t, 12, 2).cast("int")
     mi = F.substring(t, 15, 2).cast("int")
     ss = F.substring(t, 18, 2).cast("int")
@@ -62,5 +62,23 @@ def is_rfc3339(text: Column | str) -> Column:
 def is_full_date(text: Column | str) -> Column:
     """True when the text is a valid ``yyyy-MM-dd`` calendar date."""
     t = _col(text)
-    ok = t.rlike(DATE_PATTERN) & F.try_to_date(t, F.lit("yyyy-MM-dd")).isNotNull()
+    ok = t.rlike(DATE_PATTERN) & F.try_to_date(t, "yyyy-MM-dd").isNotNull()
     return F.coalesce(ok, F.lit(False))
+
+
+def strict_utc_instant(text: Column | str) -> Column:
+    """The strict-form text as an instant (``timestamp``), independent of the session zone."""
+    t = _col(text)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(t, STRICT_UTC_PATTERN, i).cast("int")
+
+    built = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC"))
+    return F.when(t.rlike(STRICT_UTC_PATTERN), built)
+
+
+def whole_minutes_between_instants(start: Column, end: Column) -> Column:
+    """Signed whole minutes between two instants, truncated toward zero (``bigint``)."""
+    micros = F.unix_micros(end) - F.unix_micros(start)
+    # Casting a fraction to bigint truncates toward zero.
+    return (micros / F.lit(60_000_000)).cast("bigint")

@@ -10,26 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.sources.registry import row_json
+from tarmac.sources.topics import unreadable_reason
 
 # Topics whose messages are exported as they are.
 RAW_INDEXED_TOPICS = ("hotel_inventory", "transport_availability", "flight_schedule")
 
-JSON_WS = "[ \t\r\n]*"
-
-
-def json_object_check(value: Column) -> Column:
-    """Why a message value is not a JSON object, or NULL when it is one."""
-    parsed = F.try_parse_json(value)
-    return (F.when(value.isNull(), F.lit("null_value"))
-            .when(F.trim(value, F.lit(" \t\r\n")) == "", F.lit("empty_value"))
-            .when(parsed.isNull(), F.lit("invalid_json"))
-            .when(~value.rlike("^" + JSON_WS + r"\{"), F.lit("not_an_object")))
-
-
 def index_raw_topics(messages: DataFrame,
                      topics: Sequence[str] = RAW_INDEXED_TOPICS,
                      partition: int = 0) -> tuple[DataFrame, DataFrame]:
@@ -40,7 +29,7 @@ def index_raw_topics(messages: DataFrame,
     """
     m = messages.where(F.col("topic").isin(*topics)) \
         .select("topic", "msg_offset", "value",
-                json_object_check(F.col("value")).alias("reason"))
+                unreadable_reason(F.col("value")).alias("reason"))
     docs = m.where(F.col("reason").isNull()).select(
         F.col("topic").alias("index"),
         F.concat_ws("+", "topic", F.lit(str(partition)), F.col("msg_offset").cast("string"))

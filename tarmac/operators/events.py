@@ -197,7 +197,7 @@ WITH r AS (
     FROM irops_events
 ), o AS (
     SELECT *, lag(delay_minutes) OVER (PARTITION BY flight_number
-                                       ORDER BY event_time, msg_ts, event_id) AS previous_delay
+                                       ORDER BY event_time, msg_ts, event_id NULLS FIRST) AS previous_delay
     FROM r
     WHERE flight_number IS NOT NULL AND delay_minutes IS NOT NULL AND event_time IS NOT NULL
 )
@@ -270,10 +270,10 @@ st AS (
            max(event_time) AS last_event_time
     FROM f GROUP BY flight_number
 ), p AS (
-    SELECT *, lag(s) OVER (PARTITION BY flight_number ORDER BY event_time, msg_ts, event_id) AS ps
+    SELECT *, lag(s) OVER (PARTITION BY flight_number ORDER BY event_time, msg_ts, event_id NULLS FIRST) AS ps
     FROM f WHERE s IS NOT NULL
 ), seq AS (
-    SELECT flight_number, list(s ORDER BY event_time, msg_ts, event_id) AS statuses
+    SELECT flight_number, list(s ORDER BY event_time, msg_ts, event_id NULLS FIRST) AS statuses
     FROM p WHERE ps IS NULL OR s <> ps GROUP BY flight_number
 )
 SELECT st.flight_number, events, first_event_time, last_event_time,

@@ -62,7 +62,8 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     """
     cols = ["event_id", "msg_ts", "flight_number", "status", "timestamp", "delay_minutes"]
     return latest_per_key(events.where(F.col("event_id").isNotNull()), ["event_id"],
-                          ["msg_ts", "status", "timestamp", "delay_minutes"], cols)
+                          ["msg_ts", "status", "timestamp", "delay_minutes", "flight_number"],
+                          cols)
 
 
 LATEST_SCHEDULE_SQL = """
@@ -87,5 +88,5 @@ WHERE event_id IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY event_id
     ORDER BY msg_ts DESC, status DESC NULLS LAST, timestamp DESC NULLS LAST,
-             delay_minutes DESC NULLS LAST) = 1
+             delay_minutes DESC NULLS LAST, flight_number DESC NULLS LAST) = 1
 """

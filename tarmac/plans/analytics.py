@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarmac.operators import approx, events, latest, manifests, performance, schedules, snapshots
+from tarmac.operators import (
+    accommodation, approx, events, latest, manifests, models, performance, schedules, snapshots)
 from tarmac.sources.tables import read_table
 
 
@@ -159,3 +160,28 @@ def top_disrupted_flights_approx(spark: SparkSession, tables_dir: str) -> DataFr
 
 def sample_events_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.sample_events_by_airline(_t(spark, tables_dir, "irops_events"))
+
+
+def overnight_accommodation_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accommodation.overnight_accommodation_demand(
+        _t(spark, tables_dir, "irops_events"), _t(spark, tables_dir, "flight_manifest"),
+        _t(spark, tables_dir, "hotel_inventory"))
+
+
+def hotel_room_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return accommodation.hotel_room_allocation(
+        _t(spark, tables_dir, "irops_events"), _t(spark, tables_dir, "flight_manifest"),
+        _t(spark, tables_dir, "hotel_inventory"))
+
+
+def diversion_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Divert probability for flights whose latest status is still in the air."""
+    scores, _ = models.diversion_risk_model(_t(spark, tables_dir, "irops_events"))
+    return scores
+
+
+def arrival_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted and actual arrival delay per scheduled flight with a known delay."""
+    predicted, _ = models.arrival_delay_model(_t(spark, tables_dir, "flight_schedule"),
+                                              _t(spark, tables_dir, "irops_events"))
+    return predicted

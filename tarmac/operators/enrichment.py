@@ -49,22 +49,29 @@ def passenger_summary(manifest: DataFrame) -> DataFrame:
              .select("flight", "passengers")
              .where(F.size("passengers") > 0)
              .groupBy("flight", "passengers")
-             .agg(F.count(F.lit(1)).cast("int").alias("copies")))
+             .agg(F.count(F.lit(1)).alias("copies")))
+    return summarise_lists(lists)
 
+
+def summarise_lists(lists: DataFrame, keep_list: bool = False) -> DataFrame:
+    """Summary rows from ``(flight, passengers, copies)``: one row per distinct list.
+
+    With ``keep_list`` the list itself is kept as a last column (a stream uses
+    it as the key of the row it updates).
+    """
     def repeated(arr: Column) -> Column:
-        return F.sort_array(F.flatten(F.array_repeat(arr, F.col("copies"))))
+        return F.sort_array(F.flatten(F.array_repeat(arr, F.col("copies").cast("int"))))
 
     out = lists.select(
-        "flight",
+        "flight", "passengers",
         repeated(_vulnerable(F.col("passengers"))).alias("vulnerable_passengers"),
         repeated(_connecting(F.col("passengers"))).alias("connection_passengers"),
         F.size("passengers").cast("int").alias("total_passengers"),
     )
-    return out.select(
-        "flight", "vulnerable_passengers", "connection_passengers", "total_passengers",
-        F.size("vulnerable_passengers").cast("int").alias("vulnerable_count"),
-        F.size("connection_passengers").cast("int").alias("connection_count"),
-    )
+    cols = ["flight", "vulnerable_passengers", "connection_passengers", "total_passengers",
+            F.size("vulnerable_passengers").cast("int").alias("vulnerable_count"),
+            F.size("connection_passengers").cast("int").alias("connection_count")]
+    return out.select(*cols, *(["passengers"] if keep_list else []))
 
 
 def enrich_events(events: DataFrame, summary: DataFrame) -> DataFrame:

@@ -123,10 +123,18 @@ def index_raw_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index_src.write_documents(docs, f"{run_dir}/documents")
 
 
-def derived_documents(enriched: DataFrame, perf: DataFrame) -> DataFrame:
-    """Index documents of the enriched events and flight performance tables."""
-    return index_src.index_rows(enriched, "enriched_irops_events").unionByName(
-        index_src.index_rows(perf, "flight_performance_summary"))
+def derived_documents(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Index documents of the enriched events and flight performance tables.
+
+    Each document is a row decoded from the table's schema-tagged JSON: the
+    header is stripped and the UTF-8 payload, already the row as a JSON
+    object with every column, becomes the body without being re-serialised.
+    """
+    def docs(table: str) -> DataFrame:
+        records = spark.read.parquet(f"{run_dir}/{table}_registry")
+        return index_src.index_json(registry.registry_payload(records), table)
+
+    return docs("enriched_irops_events").unionByName(docs("flight_performance_summary"))
 
 
 def index_derived_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,10 +145,4 @@ def index_derived_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
         events, read_table(spark, tables_dir, "flight_manifest")), run_dir)
     write_performance_table(spark, performance.flight_performance_versions(
         read_table(spark, tables_dir, "flight_schedule"), events), run_dir)
-    enriched_back = registry.decode_registry_json(
-        spark.read.parquet(f"{run_dir}/enriched_irops_events_registry"), schemas.ENRICHED_EVENT)
-    perf_back = registry.decode_registry_json(
-        spark.read.parquet(f"{run_dir}/flight_performance_summary_registry"),
-        schemas.FLIGHT_PERFORMANCE)
-    return index_src.write_documents(derived_documents(enriched_back, perf_back),
-                                     f"{run_dir}/documents")
+    return index_src.write_documents(derived_documents(spark, run_dir), f"{run_dir}/documents")

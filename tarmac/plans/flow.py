@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac import schemas
 from tarmac.operators import enrichment, performance
 from tarmac.plans.core import (
     derived_documents, write_enriched_table, write_notifications_table, write_performance_table)
@@ -20,7 +21,6 @@ from tarmac.sources import index as index_src
 from tarmac.sources import topics
 from tarmac.sources.sinks import create_table_as
 from tarmac.sources.tables import read_table
-from tarmac import schemas
 
 
 def run_flow(spark: SparkSession, messages: DataFrame, run_dir: str) -> DataFrame:
@@ -33,12 +33,12 @@ def run_flow(spark: SparkSession, messages: DataFrame, run_dir: str) -> DataFram
     events = typed["irops_events"]
     enriched = write_enriched_table(
         spark, enrichment.enrich_irops_events(events, typed["flight_manifest"]), run_dir)
-    perf = write_performance_table(
+    write_performance_table(
         spark, performance.flight_performance_versions(typed["flight_schedule"], events), run_dir)
     write_notifications_table(spark, enriched, run_dir)
     raw_docs, rejected = index_src.index_raw_topics(messages)
     create_table_as(rejected, f"{run_dir}/index_rejected")
-    docs = raw_docs.unionByName(derived_documents(enriched, perf))
+    docs = raw_docs.unionByName(derived_documents(spark, run_dir))
     return index_src.write_documents(docs, f"{run_dir}/documents")
 
 

@@ -40,17 +40,19 @@ def index_raw_topics(messages: DataFrame,
 
 
 def index_rows(df: DataFrame, index: str) -> DataFrame:
-    """One document per row of ``df``: body = the row as JSON with every column.
+    """One document per row of ``df``: body = the row as JSON with every column."""
+    return index_json(df.select(row_json(df.columns).alias("json")), index)
 
-    ``doc_id`` is a content hash plus a per-row sequence number, so it is
-    unique within the index, duplicates of a row included, and stable for a
-    given input partitioning.
+
+def index_json(bodies: DataFrame, index: str) -> DataFrame:
+    """One document per JSON object text in column ``json``.
+
+    ``doc_id`` is the index name with a per-row id that is unique within the
+    index (duplicate rows included) and stable for a given input partitioning.
     """
-    body = row_json(df.columns)
-    with_body = df.select(body.alias("body"))
-    seq = F.monotonically_increasing_id()
-    doc_id = F.concat_ws("-", F.sha2(F.col("body"), 256).substr(1, 16), seq.cast("string"))
-    return with_body.select(F.lit(index).alias("index"), doc_id.alias("doc_id"), "body")
+    doc_id = F.concat_ws("-", F.lit(index), F.monotonically_increasing_id().cast("string"))
+    return bodies.select(F.lit(index).alias("index"), doc_id.alias("doc_id"),
+                         F.col("json").alias("body"))
 
 
 def write_documents(docs: DataFrame, path: str) -> DataFrame:

@@ -39,6 +39,17 @@ def encode_registry_json(df: DataFrame, key_column: str | None,
     return df.select(key.alias("key"), value.alias("value"))
 
 
+def registry_payload(records: DataFrame, header_length: int = len(DEFAULT_HEADER),
+                     value_column: str = "value") -> DataFrame:
+    """The JSON text of each schema-tagged value (the header skipped), as column ``json``.
+
+    The text is the row exactly as encoded: every column under its name,
+    nulls included, timestamps as ISO text.
+    """
+    body = F.expr(f"substring(`{value_column}`, {header_length + 1})")
+    return records.select(F.decode(body, "UTF-8").alias("json"))
+
+
 def decode_registry_json(records: DataFrame, schema: T.StructType,
                          header_length: int = len(DEFAULT_HEADER),
                          value_column: str = "value") -> DataFrame:

@@ -4,6 +4,14 @@ A folder holds one ``{name}.parquet`` per table: the five typed feeds
 (``irops_events``, ``flight_schedule``, ``flight_manifest``,
 ``hotel_inventory``, ``transport_availability``), the raw topic records
 (``feed_messages``) and the landing-folder files (``feed_files``).
+
+Parquet splits at row-group boundaries, so a table written as one large row
+group is scanned by a single task, and every stage that does not shuffle
+(typing JSON, building passenger arrays, joining against a broadcast table)
+would then run in one task however many cores there are.  ``read_table``
+therefore spreads a scan that yields fewer splits than the session's
+parallelism over that many partitions.  A large table read on a cluster
+already has many splits and is left exactly as scanned.
 """
 
 from __future__ import annotations
@@ -20,6 +28,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's parallelism when its scan has fewer splits."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One feed table.  Projection and filters applied later reach the Parquet scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    return balanced(spark.read.parquet(table_path(tables_dir, name)))

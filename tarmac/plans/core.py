@@ -24,11 +24,17 @@ def passenger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment.passenger_summary(read_table(spark, tables_dir, "flight_manifest"))
 
 
-def write_enriched_table(spark: SparkSession, enriched: DataFrame, run_dir: str) -> DataFrame:
-    """Create the enriched events table and its schema-tagged JSON copy; return the table."""
+def write_enriched_table(spark: SparkSession, enriched: DataFrame, run_dir: str,
+                         with_registry: bool = True) -> DataFrame:
+    """Create the enriched events table and (by default) its schema-tagged JSON copy.
+
+    Returns the table read back.  A job that only consumes the table, like
+    the alerts job, skips the registry copy.
+    """
     table = create_table_as(enriched, f"{run_dir}/enriched_irops_events")
-    encoded = registry.encode_registry_json(table, key_column=None)
-    create_table_as(encoded, f"{run_dir}/enriched_irops_events_registry")
+    if with_registry:
+        encoded = registry.encode_registry_json(table, key_column=None)
+        create_table_as(encoded, f"{run_dir}/enriched_irops_events_registry")
     return table
 
 
@@ -48,12 +54,15 @@ def enrich_with_latest_manifest(spark: SparkSession, tables_dir: str) -> DataFra
         read_table(spark, tables_dir, "flight_manifest"))
 
 
-def write_performance_table(spark: SparkSession, versions: DataFrame, run_dir: str) -> DataFrame:
-    """Declare the keyed performance table, upsert the versions, encode as registry JSON."""
+def write_performance_table(spark: SparkSession, rows: DataFrame, run_dir: str) -> DataFrame:
+    """Declare the keyed performance table, upsert the rows, encode as registry JSON.
+
+    ``rows`` carry ``version_offset``: the upsert keeps, per flight number, the
+    row of the newest schedule version.
+    """
     table = KeyedTable(spark, f"{run_dir}/flight_performance_summary",
                        schemas.FLIGHT_PERFORMANCE, ["flight_number"]).declare()
-    # The newest schedule version of a flight replaces older ones in the upsert.
-    table.upsert(versions, batch_id=0, order=["version_offset"])
+    table.upsert(rows, batch_id=0, order=["version_offset"])
     current = table.read()
     encoded = registry.encode_registry_json(current, key_column="flight_number")
     create_table_as(encoded, f"{run_dir}/flight_performance_summary_registry")
@@ -63,7 +72,7 @@ def write_performance_table(spark: SparkSession, versions: DataFrame, run_dir: s
 def flight_performance_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per scheduled flight: landing airport and time, delay, arrival status (keyed)."""
     run_dir = new_run_dir(spark, "flight_performance_summary")
-    versions = performance.flight_performance_versions(
+    versions = performance.flight_performance_winners(
         read_table(spark, tables_dir, "flight_schedule"),
         read_table(spark, tables_dir, "irops_events"))
     return write_performance_table(spark, versions, run_dir)
@@ -87,7 +96,7 @@ def sms_connection_notifications(spark: SparkSession, tables_dir: str) -> DataFr
     enriched = enrichment.enrich_irops_events(
         read_table(spark, tables_dir, "irops_events"),
         read_table(spark, tables_dir, "flight_manifest"))
-    table = write_enriched_table(spark, enriched, run_dir)
+    table = write_enriched_table(spark, enriched, run_dir, with_registry=False)
     return write_notifications_table(spark, table, run_dir)
 
 
@@ -143,6 +152,6 @@ def index_derived_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = read_table(spark, tables_dir, "irops_events")
     write_enriched_table(spark, enrichment.enrich_irops_events(
         events, read_table(spark, tables_dir, "flight_manifest")), run_dir)
-    write_performance_table(spark, performance.flight_performance_versions(
+    write_performance_table(spark, performance.flight_performance_winners(
         read_table(spark, tables_dir, "flight_schedule"), events), run_dir)
     return index_src.write_documents(derived_documents(spark, run_dir), f"{run_dir}/documents")

@@ -34,7 +34,7 @@ def run_flow(spark: SparkSession, messages: DataFrame, run_dir: str) -> DataFram
     enriched = write_enriched_table(
         spark, enrichment.enrich_irops_events(events, typed["flight_manifest"]), run_dir)
     write_performance_table(
-        spark, performance.flight_performance_versions(typed["flight_schedule"], events), run_dir)
+        spark, performance.flight_performance_winners(typed["flight_schedule"], events), run_dir)
     write_notifications_table(spark, enriched, run_dir)
     raw_docs, rejected = index_src.index_raw_topics(messages)
     create_table_as(rejected, f"{run_dir}/index_rejected")

@@ -28,14 +28,29 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def balanced(df: DataFrame) -> DataFrame:
-    """``df`` spread over the session's parallelism when its scan has fewer splits."""
+# Tables smaller than this (on disk) are cheaper to process in one task than to move.
+BALANCE_MIN_BYTES = 4 * 1024 * 1024
+# Raw JSON text is parsed field by field, costing far more per stored byte.
+JSON_TEXT_TABLES = {"feed_messages": 256 * 1024, "feed_files": 256 * 1024}
+
+
+def balanced(df: DataFrame, min_bytes: int = BALANCE_MIN_BYTES) -> DataFrame:
+    """``df`` spread over the session's parallelism when it is large but scanned in few splits.
+
+    The split count alone can mislead: Parquet byte ranges without a row-group
+    start are empty, so a one-row-group file may show several splits.  Small
+    tables are left alone.  The size is the planner's estimate (bytes on disk).
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > min_bytes:
         return df.repartition(target)
     return df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One feed table.  Projection and filters applied later reach the Parquet scan."""
-    return balanced(spark.read.parquet(table_path(tables_dir, name)))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    return balanced(df, JSON_TEXT_TABLES.get(name, BALANCE_MIN_BYTES))

@@ -169,9 +169,14 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
     """Enrichment where events and manifests both stream in, in any order.
 
     Each micro-batch appends its events and manifests to stores bucketed by
-    flight, then recomputes the enriched rows of every flight it touched from
-    those stores and replaces all of that flight's rows.  A late manifest thus
-    rewrites the rows of earlier events; null-padded rows disappear.
+    flight.  A flight whose manifests changed in the batch gets a new
+    *manifest version* (the batch id) and all its rows are recomputed from the
+    stores under that version, so a late manifest rewrites the rows of earlier
+    events and null-padded rows disappear.  New events of any other flight are
+    enriched alone against the flight's stored manifests and appended under
+    its current version.  Readers keep, per flight, the rows of its current
+    version.  A flight with a third of all events is therefore recomputed only
+    when its manifest changes, not on every batch that brings it events.
     """
     ev_cols = [f.name for f in schemas.EVENT.fields] + ["msg_ts"]
     envelope = T.StructType([
@@ -186,64 +191,92 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
                         F.lit(None).cast(envelope["event"].dataType).alias("event"),
                         F.struct(*manifest.columns).alias("manifest"))
     both = e.unionByName(m)
-    table = enriched_by_flight_table(spark, work_dir)
     ev_store, mf_store = f"{work_dir}/event_store", f"{work_dir}/manifest_store"
     no_manifests = spark.createDataFrame([], envelope["manifest"].dataType)
+    no_events = spark.createDataFrame([], envelope["event"].dataType)
 
     def bucket(col: str):
         return F.pmod(F.xxhash64(col), F.lit(FLIGHT_BUCKETS))
 
+    def stored(path: str, empty: DataFrame, flights: DataFrame, key: str,
+               buckets: list[int]) -> DataFrame:
+        """Stored rows of the given flights, reading only their buckets."""
+        df = _read_or_empty(spark, path)
+        if df is None or not buckets:
+            return empty
+        return df.where(F.col("flight_bucket").isin(buckets)) \
+            .join(flights.withColumnRenamed("flight", key), key, "left_semi")
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         suffix = f"batch={batch_id:012d}"
         new_events = batch.where("kind = 'event'").select("event.*")
+        new_manifests = batch.where("kind = 'manifest'").select("manifest.*") \
+            .where(F.col("flight").isNotNull())
         new_events.where(F.col("flight_number").isNotNull()) \
             .withColumn("flight_bucket", bucket("flight_number")) \
             .write.mode("overwrite").partitionBy("flight_bucket").parquet(f"{ev_store}/{suffix}")
-        batch.where("kind = 'manifest'").select("manifest.*") \
-            .where(F.col("flight").isNotNull()) \
-            .withColumn("flight_bucket", bucket("flight")) \
+        new_manifests.withColumn("flight_bucket", bucket("flight")) \
             .write.mode("overwrite").partitionBy("flight_bucket").parquet(f"{mf_store}/{suffix}")
+
+        changed = new_manifests.select("flight").distinct()
+        changed.select(F.col("flight").alias("flight_number"),
+                       F.lit(batch_id).cast("bigint").alias("manifest_version")) \
+            .write.mode("overwrite").parquet(f"{work_dir}/versions/{suffix}")
+        event_only = new_events.where(F.col("flight_number").isNotNull()) \
+            .join(changed.withColumnRenamed("flight", "flight_number"), "flight_number",
+                  "left_anti")
+        event_flights = event_only.select(F.col("flight_number").alias("flight")).distinct()
+        # Bucket numbers only: at most FLIGHT_BUCKETS small integers reach the driver.
+        changed_b = [r.b for r in changed.select(bucket("flight").alias("b")).distinct().collect()]
+        event_b = [r.b for r in event_flights.select(bucket("flight").alias("b"))
+                   .distinct().collect()]
+
+        # Flights with changed manifests: every row again, under the new version.
+        recomputed = enrichment.enrich_irops_events(
+            stored(ev_store, no_events, changed, "flight_number", changed_b),
+            stored(mf_store, no_manifests, changed, "flight", changed_b)) \
+            .withColumn("manifest_version", F.lit(batch_id).cast("bigint"))
+        # Other flights: only the new events, under the flight's current version.
+        current = current_versions(spark, work_dir)
+        appended = enrichment.enrich_irops_events(
+            event_only, stored(mf_store, no_manifests, event_flights, "flight", event_b))
+        appended = appended.join(current, "flight_number", "left") \
+            .withColumn("manifest_version", F.coalesce("manifest_version", F.lit(-1)))
+        recomputed.unionByName(appended).write.mode("overwrite") \
+            .parquet(f"{work_dir}/rows/{suffix}")
         # Events without a flight number match no manifest: their rows are final.
         enrichment.enrich_irops_events(new_events.where(F.col("flight_number").isNull()),
                                        no_manifests) \
             .write.mode("overwrite").parquet(f"{work_dir}/enriched_unmatched/{suffix}")
-        touched = batch.where(F.col("flight").isNotNull()).select("flight").distinct() \
-            .withColumn("flight_bucket", bucket("flight"))
-        # At most FLIGHT_BUCKETS small integers reach the driver.
-        buckets = [r.flight_bucket for r in touched.select("flight_bucket").distinct().collect()]
-        if buckets:
-            stored_events = _read_or_empty(spark, ev_store)
-            stored_manifests = _read_or_empty(spark, mf_store)
-            ev_touched = (stored_events.where(F.col("flight_bucket").isin(buckets))
-                          .join(touched.withColumnRenamed("flight", "flight_number"),
-                                ["flight_number", "flight_bucket"], "left_semi")
-                          if stored_events is not None else new_events.limit(0))
-            mf_touched = (stored_manifests.where(F.col("flight_bucket").isin(buckets))
-                          .join(touched, ["flight", "flight_bucket"], "left_semi")
-                          if stored_manifests is not None else no_manifests)
-            rows = enrichment.enrich_irops_events(ev_touched, mf_touched)
-        else:
-            rows = spark.createDataFrame([], schemas.ENRICHED_EVENT)
-        table.upsert(rows, batch_id)
         batch.unpersist()
 
     return _start(both.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
-def enriched_by_flight_table(spark: SparkSession, work_dir: str) -> KeyedTable:
-    """Enriched rows, replaced per flight number by each batch that touches it."""
-    return KeyedTable(spark, f"{work_dir}/enriched", schemas.ENRICHED_EVENT, ["flight_number"],
-                      replace_groups=True)
+def current_versions(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Per flight number, the batch id of its latest manifest change."""
+    versions = _read_or_empty(spark, f"{work_dir}/versions")
+    if versions is None:
+        return spark.createDataFrame([], "flight_number string, manifest_version bigint")
+    return versions.groupBy("flight_number").agg(F.max("manifest_version").alias("manifest_version"))
 
 
 def two_sided_result(spark: SparkSession, work_dir: str) -> DataFrame:
     """Current enriched rows of ``stream_enrich_two_sided``."""
-    keyed = enriched_by_flight_table(spark, work_dir).read()
+    cols = [f.name for f in schemas.ENRICHED_EVENT.fields]
+    rows = _read_or_empty(spark, f"{work_dir}/rows")
+    out = spark.createDataFrame([], schemas.ENRICHED_EVENT)
+    if rows is not None:
+        current = current_versions(spark, work_dir) \
+            .withColumnRenamed("manifest_version", "_current")
+        kept = rows.join(current, "flight_number", "left") \
+            .where(F.col("manifest_version") == F.coalesce("_current", F.lit(-1)))
+        out = kept.select(*cols)
     unmatched = _read_or_empty(spark, f"{work_dir}/enriched_unmatched")
-    if unmatched is None:
-        return keyed
-    return keyed.unionByName(unmatched.select(*keyed.columns))
+    if unmatched is not None:
+        out = out.unionByName(unmatched.select(*cols))
+    return out
 
 
 # ---------------------------------------------------------------- performance

@@ -13,7 +13,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+# Variant type name (without parameters) -> JSON kind.  Scale-0 decimals are
+# renamed to BIGINT first, so they count as whole numbers.
+_KINDS = {
+    "VOID": "null", "STRING": "string", "BOOLEAN": "boolean",
+    "BIGINT": "integer", "INT": "integer", "SMALLINT": "integer", "TINYINT": "integer",
+    "DECIMAL": "number", "DOUBLE": "number", "FLOAT": "number",
+    "OBJECT": "object", "ARRAY": "array",
+}
 
 
 def field(v: Column, name: str) -> Column:
@@ -27,16 +34,11 @@ def json_kind(v: Column) -> Column:
     Whole numbers (including ``90.0``, which parses to a scale-0 decimal) are
     ``integer``; other numbers are ``number``.
     """
-    s = F.schema_of_variant(v)
-    return (F.when(v.isNull(), F.lit(None).cast("string"))
-            .when(s == "VOID", F.lit("null"))
-            .when(s == "STRING", F.lit("string"))
-            .when(s == "BOOLEAN", F.lit("boolean"))
-            .when(s.isin(*_INTEGER_TYPES) | s.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("integer"))
-            .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("number"))
-            .when(s.startswith("OBJECT"), F.lit("object"))
-            .when(s.startswith("ARRAY"), F.lit("array"))
-            .otherwise(F.lit("other")))
+    # One schema_of_variant call; the type name is cut before any parameters.
+    whole = F.regexp_replace(F.schema_of_variant(v), r"^DECIMAL\(\d+,0\)$", "BIGINT")
+    name = F.regexp_replace(whole, r"[<(].*$", "")
+    kinds = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
+    return F.coalesce(F.try_element_at(kinds, name), F.when(v.isNotNull(), F.lit("other")))
 
 
 def as_array(v: Column) -> Column:

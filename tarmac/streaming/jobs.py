@@ -86,11 +86,15 @@ def stream_ingest_feeds(messages: DataFrame, out_dir: str, checkpoint: str,
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
+        suffix = f"batch={batch_id:012d}"
         for topic in schemas.FEEDS:
-            typed, quarantine = topics.ingest_feed(batch, topic)
-            typed.write.mode("overwrite").parquet(f"{out_dir}/{topic}/batch={batch_id:012d}")
-            quarantine.write.mode("overwrite").parquet(
-                f"{out_dir}/quarantine/{topic}/batch={batch_id:012d}")
+            typed, _ = topics.ingest_feed(batch, topic)
+            typed.write.mode("overwrite").parquet(f"{out_dir}/{topic}/{suffix}")
+        # One quarantine write for all feeds, partitioned by topic.
+        batch.where(F.col("topic").isin(*schemas.FEEDS)) \
+            .select("topic", "msg_offset", topics.unreadable_reason(F.col("value")).alias("reason")) \
+            .where(F.col("reason").isNotNull()) \
+            .write.mode("overwrite").partitionBy("topic").parquet(f"{out_dir}/quarantine/{suffix}")
         batch.unpersist()
 
     return _start(messages.writeStream.foreachBatch(write), checkpoint, available_now)
@@ -98,20 +102,27 @@ def stream_ingest_feeds(messages: DataFrame, out_dir: str, checkpoint: str,
 
 def ingested_counts(spark: SparkSession, out_dir: str, message_topics: DataFrame) -> DataFrame:
     """Per topic with messages: rows written to its typed table and messages quarantined."""
-    counts = []
+    parts = []
     for topic in schemas.FEEDS:
         typed = _read_or_empty(spark, f"{out_dir}/{topic}")
-        quarantined = _read_or_empty(spark, f"{out_dir}/quarantine/{topic}")
-        counts.append(spark.range(1).select(
-            F.lit(topic).alias("topic"),
-            F.lit(typed.count() if typed is not None else 0).cast("bigint").alias("typed_rows"),
-            F.lit(quarantined.count() if quarantined is not None else 0).cast("bigint")
-            .alias("quarantined")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
+        if typed is not None:
+            parts.append(typed.select(F.lit(topic).alias("topic"), F.lit(1).alias("typed"),
+                                      F.lit(0).alias("bad")))
+    quarantined = _read_or_empty(spark, f"{out_dir}/quarantine")
+    if quarantined is not None:
+        parts.append(quarantined.select("topic", F.lit(0).alias("typed"), F.lit(1).alias("bad")))
     present = message_topics.select("topic").distinct()
-    return out.join(present, "topic", "left_semi")
+    if not parts:
+        return present.select("topic", F.lit(0).cast("bigint").alias("typed_rows"),
+                              F.lit(0).cast("bigint").alias("quarantined"))
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    counts = rows.groupBy("topic").agg(F.sum("typed").cast("bigint").alias("typed_rows"),
+                                       F.sum("bad").cast("bigint").alias("quarantined"))
+    return present.join(counts, "topic", "left").select(
+        "topic", F.coalesce("typed_rows", F.lit(0)).cast("bigint").alias("typed_rows"),
+        F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"))
 
 
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame | None:

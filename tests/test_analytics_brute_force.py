@@ -311,3 +311,40 @@ def test_rotation_closed_form_small(spark):
     got = {r.flight_number: (r.own_delay, r.propagated_delay, r.inherited)
            for r in schedules.aircraft_rotation_delay_propagation(sched, ev).collect()}
     assert got == {"F1": (120, 120, False), "F2": (0, 90, True), "F3": (10, 10, False)}
+
+
+@pytest.mark.parametrize("tables_dir", table_dirs())
+def test_overnight_accommodation_demand(spark, tables_dir):
+    newest_manifest, newest_hotel = {}, {}
+    for m in load(tables_dir, "flight_manifest"):
+        f = m["flight"]
+        if f is not None and (f not in newest_manifest
+                              or m["msg_offset"] > newest_manifest[f]["msg_offset"]):
+            newest_manifest[f] = m
+    for h in load(tables_dir, "hotel_inventory"):
+        loc = h["location"]
+        if loc is not None and (loc not in newest_hotel
+                                or h["msg_offset"] > newest_hotel[loc]["msg_offset"]):
+            newest_hotel[loc] = h
+    flights = defaultdict(set)
+    for e in load(tables_dir, "irops_events"):
+        airport = e["current_location"] or e["diversion_airport"]
+        if e["status"] == "OVERNIGHT_DIVERSION" and airport and e["event_id"] is not None:
+            flights[(e["event_id"], airport)].add(e["flight_number"])
+    expected = set()
+    for (event_id, airport), fs in flights.items():
+        f = max((x for x in fs if x is not None), default=None)
+        m = newest_manifest.get(f)
+        pax = vul = None
+        if m is not None:
+            lst = m["passengers"] or []
+            pax, vul = len(lst), sum(1 for p in lst if p["ssr_codes"])
+        rooms = acc = None
+        h = newest_hotel.get(airport)
+        if h is not None:
+            rts = [rt for ht in (h["hotels"] or []) for rt in (ht["room_types"] or [])]
+            rooms = sum(rt["available"] or 0 for rt in rts)
+            acc = sum(rt["available"] or 0 for rt in rts if rt["accessible"])
+        expected.add((event_id, airport, f, pax, vul, rooms, acc))
+    got = {tuple(r) for r in analytics.overnight_accommodation_demand(spark, tables_dir).collect()}
+    assert got == expected

@@ -86,3 +86,22 @@ def test_end_to_end_flow_documents(spark, sf0001):
         assert len(set(ids)) == len(ids)
     for d in docs:
         assert isinstance(json.loads(d.body), dict)
+
+
+def test_flow_documents_match_tables_built_from_messages(spark, sf001):
+    from tarmac.sources import topics
+    messages = read_table(spark, sf001, "feed_messages")
+    typed = {t: topics.ingest_feed(messages, t)[0]
+             for t in ("irops_events", "flight_manifest", "flight_schedule")}
+    enriched = enrichment.enrich_irops_events(typed["irops_events"], typed["flight_manifest"])
+    perf = performance.flight_performance_summary(typed["flight_schedule"],
+                                                   typed["irops_events"])
+    docs = flow.disruption_flow_end_to_end(spark, sf001).collect()
+    for index, table in (("enriched_irops_events", enriched),
+                         ("flight_performance_summary", perf)):
+        mine = [d for d in docs if d["index"] == index]
+        assert Counter(parsed(d.body) for d in mine) == row_docs(table)
+    raw, _ = index_src.index_raw_topics(messages)
+    raw_docs = Counter((d["index"], d.doc_id, d.body) for d in docs
+                       if d["index"] in index_src.RAW_INDEXED_TOPICS)
+    assert raw_docs == Counter((r["index"], r.doc_id, r.body) for r in raw.collect())

@@ -151,3 +151,10 @@ SELECT e.event_id, e.event_type,
        coalesce(s.connection_count, 0) AS connection_count
 FROM irops_events e LEFT JOIN summary s ON e.flight_number = s.flight
 """
+
+# The same with only each flight's newest manifest: the summary reads from a
+# view of the newest rows instead of the whole manifest table.
+ENRICH_WITH_LATEST_MANIFEST_SQL = ENRICH_EVENTS_SQL.replace(
+    "FROM flight_manifest\n",
+    "FROM (SELECT * FROM flight_manifest WHERE flight IS NOT NULL QUALIFY row_number() "
+    "OVER (PARTITION BY flight ORDER BY msg_offset DESC) = 1)\n", 1)

@@ -7,8 +7,9 @@ and ``reference`` (one manifest, hotel or transport document per file, the
 topic named by the file name's prefix).
 
 The functions take a DataFrame of files ``(path, file_name, folder, content)``;
-``read_landing_files`` builds it from real folders with one record per file
-(``wholetext``), so executors read the files in parallel.
+``read_landing_files`` builds it from real folders with one record per
+non-empty file (the binary file source), so executors read the files in
+parallel.
 """
 
 from __future__ import annotations
@@ -38,14 +39,16 @@ REFERENCE_KEYS = {
 
 def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
     """Files below ``root/<folder>/`` as ``(path, file_name, folder, modified, content)``."""
-    raw = spark.read.option("wholetext", "true").option("recursiveFileLookup", "true").text(root)
-    path = F.col("_metadata.file_path")
+    # One row per file with its bytes.  Spark's file sources make no split for
+    # a zero-byte file, so empty files are not seen here.
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    path = F.col("path")
     return raw.select(
         path.alias("path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.regexp_extract(path, r"([^/]+)$", 1).alias("file_name"),
         F.regexp_extract(path, r"/([^/]+)/[^/]+$", 1).alias("folder"),
-        F.col("_metadata.file_modification_time").alias("modified"),
-        F.col("value").alias("content"),
+        F.col("modificationTime").alias("modified"),
+        F.decode("content", "UTF-8").alias("content"),
     )
 
 

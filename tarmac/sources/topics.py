@@ -83,6 +83,12 @@ def keyed_schedule_records(schedule: DataFrame) -> DataFrame:
     return keyed_records(schedule, "flight_schedule", key, fields)
 
 
+def write_kafka_records(records: DataFrame, servers: str) -> None:
+    """Produce ``(topic, key, value)`` records to Kafka (needs the Kafka connector)."""
+    records.select("topic", "key", "value").write.format("kafka") \
+        .option("kafka.bootstrap.servers", servers).save()
+
+
 class TopicStore:
     """File-backed topics: ``path/topic=<name>/`` Parquet with ``msg_offset, key, value``.
 

@@ -299,6 +299,36 @@ def test_room_allocation_invariants(spark, tables_dir):
     assert max(keys.values(), default=1) == 1
 
 
+@pytest.mark.parametrize("tables_dir", table_dirs())
+def test_room_allocation_matches_two_round_simulation(spark, tables_dir):
+    from tarmac.sources.tables import read_table
+    ev = read_table(spark, tables_dir, "irops_events")
+    mf = read_table(spark, tables_dir, "flight_manifest")
+    ho = read_table(spark, tables_dir, "hotel_inventory")
+    bookings = accommodation.stranded_bookings(ev, mf).collect()
+    rooms = accommodation.room_units(ho).collect()
+    expected = {}
+    for airport in {b.airport for b in bookings}:
+        bs = sorted((b for b in bookings if b.airport == airport),
+                    key=lambda b: (b.event_id, b.flight_number, b.pnr))
+        rs = sorted((r for r in rooms if r.airport == airport),
+                    key=lambda r: (r.distance_km, r.rate_aud, r.hotel_id, r.room_type,
+                                   r.hotel_pos, r.type_pos, r.unit))
+        acc_rooms = [r for r in rs if r.accessible]
+        needing = [b for b in bs if b.needs_accessible]
+        served = dict(zip([(b.flight_number, b.pnr) for b in needing], acc_rooms))
+        left = [r for r in rs if not r.accessible] + acc_rooms[len(served):]
+        waiting = [b for b in bs if not b.needs_accessible] + needing[len(served):]
+        served.update(zip([(b.flight_number, b.pnr) for b in waiting], left))
+        for b in bs:
+            room = served.get((b.flight_number, b.pnr))
+            expected[(airport, b.flight_number, b.pnr)] = \
+                (room.hotel_id, room.room_type) if room else None
+    got = {(r.airport, r.flight_number, r.pnr): (r.hotel_id, r.room_type) if r.allocated else None
+           for r in analytics.hotel_room_allocation(spark, tables_dir).collect()}
+    assert got == expected
+
+
 def test_rotation_closed_form_small(spark):
     # Made-up registrations and flights for the test.
     sched = spark.createDataFrame([

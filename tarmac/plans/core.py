@@ -7,6 +7,9 @@ the result read back from storage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,17 @@ from tarmac.sources.sinks import KeyedTable, create_table_as
 from tarmac.sources.tables import read_table
 
 
+def run_together(*steps: Callable[[], object]) -> list[object]:
+    """Run independent write steps as concurrent Spark jobs; re-raise the first failure.
+
+    Spark schedules jobs from several threads side by side, so the small
+    stages of one job fill cores the other leaves idle.
+    """
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def passenger_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per flight and exact passenger list: vulnerable and connecting passengers."""
     return enrichment.passenger_summary(read_table(spark, tables_dir, "flight_manifest"))
@@ -150,8 +164,9 @@ def index_derived_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched events and flight performance rows, decoded from registry JSON, as documents."""
     run_dir = new_run_dir(spark, "index_derived_tables")
     events = read_table(spark, tables_dir, "irops_events")
-    write_enriched_table(spark, enrichment.enrich_irops_events(
-        events, read_table(spark, tables_dir, "flight_manifest")), run_dir)
-    write_performance_table(spark, performance.flight_performance_winners(
-        read_table(spark, tables_dir, "flight_schedule"), events), run_dir)
+    run_together(
+        lambda: write_enriched_table(spark, enrichment.enrich_irops_events(
+            events, read_table(spark, tables_dir, "flight_manifest")), run_dir),
+        lambda: write_performance_table(spark, performance.flight_performance_winners(
+            read_table(spark, tables_dir, "flight_schedule"), events), run_dir))
     return index_src.write_documents(derived_documents(spark, run_dir), f"{run_dir}/documents")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tarmac import schemas
 from tarmac.operators import enrichment, performance
 from tarmac.plans.core import (
-    derived_documents, write_enriched_table, write_notifications_table, write_performance_table)
+    derived_documents, run_together, write_enriched_table, write_notifications_table,
+    write_performance_table)
 from tarmac.session import new_run_dir
 from tarmac.sources import index as index_src
 from tarmac.sources import topics
@@ -25,19 +26,30 @@ from tarmac.sources.tables import read_table
 
 def run_flow(spark: SparkSession, messages: DataFrame, run_dir: str) -> DataFrame:
     """Run the flow over ``messages`` and return the index documents written."""
-    typed = {}
-    for topic in schemas.FEEDS:
+    def ingest(topic: str) -> tuple[str, DataFrame]:
         rows, quarantine = topics.ingest_feed(messages, topic)
         create_table_as(quarantine, f"{run_dir}/quarantine/{topic}")
-        typed[topic] = create_table_as(rows, f"{run_dir}/feeds/{topic}")
+        return topic, create_table_as(rows, f"{run_dir}/feeds/{topic}")
+
+    # The five feeds are typed by independent jobs; submitting them together
+    # lets their small stages share the executors instead of queueing.
+    typed = dict(run_together(*[lambda t=t: ingest(t) for t in schemas.FEEDS]))
     events = typed["irops_events"]
-    enriched = write_enriched_table(
-        spark, enrichment.enrich_irops_events(events, typed["flight_manifest"]), run_dir)
-    write_performance_table(
-        spark, performance.flight_performance_winners(typed["flight_schedule"], events), run_dir)
-    write_notifications_table(spark, enriched, run_dir)
-    raw_docs, rejected = index_src.index_raw_topics(messages)
-    create_table_as(rejected, f"{run_dir}/index_rejected")
+
+    def enriched_then_alerts() -> None:
+        enriched = write_enriched_table(
+            spark, enrichment.enrich_irops_events(events, typed["flight_manifest"]), run_dir)
+        write_notifications_table(spark, enriched, run_dir)
+
+    def performance_table() -> None:
+        write_performance_table(spark, performance.flight_performance_winners(
+            typed["flight_schedule"], events), run_dir)
+
+    def rejected_messages() -> None:
+        create_table_as(index_src.index_raw_topics(messages)[1], f"{run_dir}/index_rejected")
+
+    run_together(enriched_then_alerts, performance_table, rejected_messages)
+    raw_docs, _ = index_src.index_raw_topics(messages)
     docs = raw_docs.unionByName(derived_documents(spark, run_dir))
     return index_src.write_documents(docs, f"{run_dir}/documents")
 

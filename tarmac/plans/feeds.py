@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators import validation
+from tarmac.plans.core import run_together
 from tarmac.session import new_run_dir
 from tarmac.sources import files as files_src
 from tarmac.sources import topics
@@ -51,8 +52,9 @@ def load_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = files_src.load_feed_files(files)
     run_dir = new_run_dir(spark, "load_feed_files")
     store = topics.TopicStore(spark, f"{run_dir}/topics")
-    store.append(records, ["source_path", "position"])
-    create_table_as(files_src.ingest_report(files), f"{run_dir}/ingest_report")
+    run_together(
+        lambda: store.append(records, ["source_path", "position"]),
+        lambda: create_table_as(files_src.ingest_report(files), f"{run_dir}/ingest_report"))
     return records.select("topic", "key", "value", "source_path")
 
 
@@ -84,8 +86,9 @@ def ingest(spark: SparkSession, tables_dir: str, topic: str) -> DataFrame:
     """Type one feed's raw messages; write the typed table and the quarantine."""
     run_dir = new_run_dir(spark, f"ingest_{topic}")
     typed, quarantine = topics.ingest_feed(_messages(spark, tables_dir), topic)
-    create_table_as(quarantine, f"{run_dir}/quarantine")
-    return create_table_as(typed, f"{run_dir}/{topic}")
+    _, table = run_together(lambda: create_table_as(quarantine, f"{run_dir}/quarantine"),
+                            lambda: create_table_as(typed, f"{run_dir}/{topic}"))
+    return table
 
 
 def ingest_irops_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,7 +140,8 @@ def undeclared_field_inventory(spark: SparkSession, tables_dir: str) -> DataFram
                     .alias("field"))
     declared = F.create_map(*[x for t, s in schemas.FEEDS.items()
                               for x in (F.lit(t), F.array(*[F.lit(f.name) for f in s.fields]))])
-    known = F.coalesce(F.element_at(declared, F.col("topic")), F.array().cast("array<string>"))
+    known = F.coalesce(F.try_element_at(declared, F.col("topic")),
+                       F.array().cast("array<string>"))
     extra = keys.where(~F.array_contains(known, F.col("field")))
     return extra.groupBy("topic", "field").agg(F.count(F.lit(1)).alias("messages"))
 

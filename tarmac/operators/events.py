@@ -3,7 +3,7 @@
 Event times are text; only the strict UTC form (``yyyy-MM-ddTHH:mm:ssZ``) is
 read as a time, everything else is NULL (see ``tarmac.functions.times``).
 Status text arrives in mixed case and with padding; jobs that group by status
-clean it, jobs that match the reference's exact comparisons do not.
+clean it, jobs defined on the exact text (such as ``DIVERTING``) do not.
 
 Per-flight orderings use ``tarmac.operators.ordered`` so a flight number that
 holds a large share of all events is split by event day instead of being

@@ -25,7 +25,7 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     """Keep, per key, the row with the greatest ``order`` (compared left to right, nulls lowest).
 
     Rows with a NULL key part are kept as their own key, as SQL grouping does;
-    callers filter them first where a contract leaves them out.
+    callers filter them first where a job leaves them out.
     """
     columns = list(columns or df.columns)
     payload = [c for c in columns if c not in keys]

@@ -1,4 +1,4 @@
-"""Contract checks on raw feed messages: required, type, enum and format rules.
+"""Schema checks on raw feed messages: required, type, enum and format rules.
 
 The feeds declare JSON schemas but nothing enforces them.  These jobs report
 every breach as ``(topic, msg_offset, path, rule)``, nested lists included

@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session, the test table folders, and a DuckDB oracle."""
+"""Shared fixtures: one local Spark session, the test table folders, and DuckDB comparisons."""
 
 from __future__ import annotations
 

@@ -68,17 +68,18 @@ def daily_disruptions_by_airport(events: DataFrame) -> DataFrame:
     rows = events.select("origin", "flight_number", s.alias("s"),
                          F.to_date(strict_utc("timestamp")).alias("day")) \
         .where(F.col("origin").isNotNull() & F.col("day").isNotNull())
-
-    def flights_with(status: str):
-        return F.count_distinct(F.when(F.col("s") == status, F.col("flight_number")))
-
-    return rows.groupBy("origin", "day").agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("flight_number").alias("flights"),
-        flights_with("DELAYED").alias("delayed_flights"),
-        flights_with("DIVERTING").alias("diverted_flights"),
-        flights_with("CANCELLED").alias("cancelled_flights"),
-    )
+    # Two plain aggregations instead of four distinct counts (which Spark would
+    # plan by copying every row once per count): first one row per
+    # (airport, day, flight) with its flags, then the counts per (airport, day).
+    statuses = {"delayed": "DELAYED", "diverted": "DIVERTING", "cancelled": "CANCELLED"}
+    per_flight = rows.groupBy("origin", "day", "flight_number").agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.max((F.col("s") == v).cast("int")).alias(k) for k, v in statuses.items()])
+    has_flight = F.col("flight_number").isNotNull()
+    return per_flight.groupBy("origin", "day").agg(
+        F.sum("n").alias("events"),
+        F.count("flight_number").alias("flights"),
+        *[F.count_if(has_flight & (F.col(k) == 1)).alias(f"{k}_flights") for k in statuses])
 
 
 def weather_conditions_typed(events: DataFrame) -> DataFrame:

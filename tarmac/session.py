@@ -10,7 +10,6 @@ its checkpoint folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,14 +64,18 @@ def work_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(WORK_DIR_CONF, None) or _checkpoint_dir(spark)
     if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master or ""
-    if not master.startswith("local"):
-        raise RuntimeError(
-            "set spark.checkpoint.dir (or spark.tarmac.workDir) to a shared folder")
-    root = tempfile.mkdtemp(prefix="tarmac-work-")
-    spark.sparkContext.setCheckpointDir(os.path.join(root, "checkpoints"))
-    spark.conf.set(WORK_DIR_CONF, root)
+        root = configured.rstrip("/")
+    else:
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir (or spark.tarmac.workDir) to a shared folder")
+        root = tempfile.mkdtemp(prefix="tarmac-work-")
+        spark.conf.set(WORK_DIR_CONF, root)
+    # Reliable checkpoints go to the session's checkpoint folder; only when
+    # none is set does one below the work root take its place.
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     return root
 
 

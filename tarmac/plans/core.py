@@ -43,9 +43,13 @@ def write_enriched_table(spark: SparkSession, enriched: DataFrame, run_dir: str,
     """Create the enriched events table and (by default) its schema-tagged JSON copy.
 
     Returns the table read back.  A job that only consumes the table, like
-    the alerts job, skips the registry copy.
+    the alerts job, skips the registry copy.  Rows are clustered by (status,
+    flight) inside each file, so Parquet row-group statistics let a reader
+    filtering on status (the alerts want ``DIVERTING`` only) skip the rest;
+    the repeated passenger arrays of a flight also compress better together.
     """
-    table = create_table_as(enriched, f"{run_dir}/enriched_irops_events")
+    clustered = enriched.sortWithinPartitions("status", "flight_number")
+    table = create_table_as(clustered, f"{run_dir}/enriched_irops_events")
     if with_registry:
         encoded = registry.encode_registry_json(table, key_column=None)
         create_table_as(encoded, f"{run_dir}/enriched_irops_events_registry")

@@ -13,8 +13,9 @@ a failure overwrites its own folder, so every row is written once.
 
 The two-sided enrichment has no unique key and needs all events of a flight
 whenever its manifest changes.  Rather than keeping every event in state, it
-appends both inputs to stores bucketed by flight and, per micro-batch,
-recomputes the enrichment of the flights it touched, replacing all their rows.
+appends both inputs to stores bucketed by flight and keeps a manifest version
+per flight: a flight is recomputed in full only when its manifests change;
+new events of other flights are enriched alone and appended.
 """
 
 from __future__ import annotations

@@ -6,7 +6,7 @@ Status text arrives in mixed case and with padding; jobs that group by status
 clean it, jobs defined on the exact text (such as ``DIVERTING``) do not.
 
 Per-flight orderings use ``tarmac.operators.ordered`` so a flight number that
-holds a large share of all events is split by event day instead of being
+holds a large share of all events is split by event hour instead of being
 sorted in one task.
 """
 
@@ -48,14 +48,14 @@ def delay_escalations(events: DataFrame) -> DataFrame:
     """Events whose delay grew compared with the flight's previous reported delay.
 
     Order per flight: (event_time, msg_ts, event_id).  The previous row is
-    found day by day (``previous_row``), so a hot flight is not one task.
+    found hour by hour (``previous_row``), so a hot flight is not one task.
     """
     rows = events.select("event_id", "flight_number", "msg_ts", "delay_minutes",
                          strict_utc("timestamp").alias("event_time")) \
         .where(F.col("flight_number").isNotNull() & F.col("delay_minutes").isNotNull()
                & F.col("event_time").isNotNull())
     with_prev = previous_row(rows, ["flight_number"], ["event_time", "msg_ts", "event_id"],
-                             F.to_date("event_time"), ["delay_minutes"])
+                             F.date_trunc("hour", "event_time"), ["delay_minutes"])
     out = with_prev.where(F.col("delay_minutes") > F.col("prev_delay_minutes"))
     return out.select("event_id", "flight_number", "event_time",
                       F.col("prev_delay_minutes").alias("previous_delay"), "delay_minutes",
@@ -143,7 +143,7 @@ def flight_event_timeline(events: DataFrame) -> DataFrame:
     order = ["event_time", "msg_ts", "event_id"]
     statused = rows.where(F.col("s").isNotNull())
     with_prev = previous_row(statused, ["flight_number"], order,
-                             F.to_date("event_time"), ["s"])
+                             F.date_trunc("hour", "event_time"), ["s"])
     changes = with_prev.where(F.col("prev_s").isNull() | (F.col("s") != F.col("prev_s")))
     seq = changes.groupBy("flight_number").agg(
         F.sort_array(F.collect_list(F.struct(*order, "s"))).alias("_changes"))

@@ -111,8 +111,10 @@ class TopicStore:
         numbered = sequence_numbers(records, ["topic"], order_cols, name="_seq")
         stored = self._stored()
         if stored is not None:
+            # The next offset of each topic is fetched before writing, so the
+            # append never reads the folder it writes to.  One row per topic.
             ends = stored.groupBy("topic").agg((F.max("msg_offset") + 1).alias("_start"))
-            # One row per topic: a handful of rows, safe to broadcast.
+            ends = self.spark.createDataFrame(ends.collect(), "topic string, _start bigint")
             numbered = numbered.join(F.broadcast(ends), "topic", "left")
         else:
             numbered = numbered.withColumn("_start", F.lit(None).cast("bigint"))

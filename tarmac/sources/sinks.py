@@ -89,6 +89,19 @@ class KeyedTable:
         out = changes.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         out.select(*cols).write.mode("overwrite").parquet(self._batch_path(batch_id))
 
+    def compact_to(self, path: str) -> KeyedTable:
+        """Write the current rows as the first batch of a new table at ``path``.
+
+        Readers of the new table resolve one batch instead of many.  The old
+        folder is left in place; removing it is the caller's decision.
+        """
+        target = KeyedTable(self.spark, path, self.schema, self.keys,
+                            self.replace_groups).declare()
+        current = self.read()
+        cols = [f.name for f in self.schema.fields]
+        current.select(*cols).write.mode("overwrite").parquet(target._batch_path(0))
+        return target
+
     def read(self) -> DataFrame:
         """Current rows: per key (or group), the rows of its newest batch."""
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])

@@ -148,3 +148,11 @@ def test_replayed_batch_does_not_duplicate(spark):
     table.upsert(rows, 3)
     table.upsert(rows, 3)
     assert table.read().count() == 1
+    newer = spark.createDataFrame(
+        [("F1", "OOL", "2026-01-01T05:00:00Z", None, None, None, performance.DIVERTED),
+         ("F2", "SYD", "2026-01-01T06:00:00Z", None, None, None, performance.DIVERTED)],
+        schemas.FLIGHT_PERFORMANCE)
+    table.upsert(newer, 4)
+    compacted = table.compact_to(os.path.join(base, "t2"))
+    assert Counter(compacted.read().collect()) == Counter(table.read().collect())
+    assert {r.scheduled_destination for r in compacted.read().collect()} == {"OOL", "SYD"}

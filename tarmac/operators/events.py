@@ -174,8 +174,47 @@ def alternate_airport_usage(events: DataFrame) -> DataFrame:
     return out.where((F.col("listed") + F.col("diverted_to")) > 0)
 
 
+def delay_reasons_by_airline(events: DataFrame) -> DataFrame:
+    """Per airline and reported reason: events, flights and the delays reported with them.
+
+    Reasons and airlines are compared exactly; NULL is its own group.  The
+    delay figures use rows with a reported delay only.
+    """
+    d = F.col("delay_minutes")
+    return events.groupBy("airline", "reason").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("flight_number").alias("flights"),
+        F.count(d).alias("delayed_reports"),
+        F.avg(d).alias("avg_delay_minutes"),
+        F.max(d).alias("max_delay_minutes"))
+
+
+def feed_latency_by_airline(events: DataFrame, threshold_minutes: int = 60) -> DataFrame:
+    """Per airline: how late events reach the feed after they happen.
+
+    Uses rows whose time parses; lateness is whole minutes from the event
+    time to its arrival on the feed (``msg_ts``).  ``late_events`` counts
+    those later than ``threshold_minutes``.
+    """
+    lateness = whole_minutes_between_instants(strict_utc_instant("timestamp"), F.col("msg_ts"))
+    rows = events.select("airline", lateness.alias("lateness")) \
+        .where(F.col("lateness").isNotNull())
+    return rows.groupBy("airline").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("lateness") > threshold_minutes).alias("late_events"),
+        F.avg("lateness").alias("avg_lateness_minutes"),
+        F.max("lateness").alias("max_lateness_minutes"))
+
+
 _EVENT_TIME = STRICT_UTC_SQL.format(c='"timestamp"')
 
+DELAY_REASONS_BY_AIRLINE_SQL = """
+SELECT airline, reason, count(*) AS events, count(DISTINCT flight_number) AS flights,
+       count(delay_minutes) AS delayed_reports, avg(delay_minutes) AS avg_delay_minutes,
+       max(delay_minutes) AS max_delay_minutes
+FROM irops_events GROUP BY airline, reason
+"""
+
 PARSE_EVENT_TIMES_SQL = f"""
 SELECT event_id, msg_ts, "timestamp" AS raw, {_EVENT_TIME} AS event_time,
        {_EVENT_TIME} IS NOT NULL AS parsed
@@ -192,6 +231,19 @@ WHERE event_time IS NOT NULL
   AND CAST(trunc((epoch_us(msg_ts) - epoch_us(event_time)) / 60000000.0) AS BIGINT) > 60
 """
 
+FEED_LATENCY_BY_AIRLINE_SQL = f"""
+WITH r AS (
+    SELECT airline,
+           CAST(trunc((epoch_us(msg_ts) - epoch_us({_EVENT_TIME})) / 60000000.0) AS BIGINT)
+               AS lateness
+    FROM irops_events
+)
+SELECT airline, count(*) AS events, count(*) FILTER (WHERE lateness > 60) AS late_events,
+       avg(lateness) AS avg_lateness_minutes, max(lateness) AS max_lateness_minutes
+FROM r WHERE lateness IS NOT NULL
+GROUP BY airline
+"""
+
 DELAY_ESCALATIONS_SQL = f"""
 WITH r AS (
     SELECT event_id, flight_number, msg_ts, delay_minutes, {_EVENT_TIME} AS event_time

@@ -37,6 +37,14 @@ def daily_disruptions_by_airport(spark: SparkSession, tables_dir: str) -> DataFr
     return events.daily_disruptions_by_airport(_t(spark, tables_dir, "irops_events"))
 
 
+def delay_reasons_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.delay_reasons_by_airline(_t(spark, tables_dir, "irops_events"))
+
+
+def feed_latency_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.feed_latency_by_airline(_t(spark, tables_dir, "irops_events"))
+
+
 def weather_conditions_typed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.weather_conditions_typed(_t(spark, tables_dir, "irops_events"))
 

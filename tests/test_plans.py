@@ -29,6 +29,8 @@ JOBS = [
     analytics.transport_vehicle_count_check, analytics.overnight_accommodation_demand,
     analytics.approx_delay_quantiles_by_airline, analytics.approx_distinct_affected_pnrs,
     analytics.top_disrupted_flights_approx, analytics.sample_events_by_airline,
+    analytics.delay_reasons_by_airline, analytics.feed_latency_by_airline,
+    analytics.hotel_room_allocation, analytics.flight_latest_status,
 ]
 
 

@@ -206,8 +206,53 @@ def feed_latency_by_airline(events: DataFrame, threshold_minutes: int = 60) -> D
         F.max("lateness").alias("max_lateness_minutes"))
 
 
+# Cleaned statuses that count as a disruption for notification checks.
+DISRUPTED_STATUSES = ("DELAYED", "HOLDING", "DIVERTING", "OVERNIGHT_DIVERSION", "CANCELLED")
+
+
+def crew_notification_gaps(events: DataFrame) -> DataFrame:
+    """Per airline: disrupted flights where no event ever alerted crew or ground services.
+
+    A flight (by flight number) is disrupted when any of its events has a
+    disruption status (cleaned) or a positive delay; it was alerted when any
+    of its events has the flag set to true.  A flight's airline is the
+    greatest airline text among its events.
+    """
+    disrupted = clean_code("status").isin(*DISRUPTED_STATUSES) \
+        | (F.coalesce(F.col("delay_minutes"), F.lit(0)) > 0)
+    per_flight = events.where(F.col("flight_number").isNotNull()).groupBy("flight_number").agg(
+        F.max("airline").alias("airline"),
+        F.max(disrupted.cast("int")).alias("disrupted"),
+        F.max(F.coalesce(F.col("crew_notification"), F.lit(False)).cast("int")).alias("crew"),
+        F.max(F.coalesce(F.col("ground_services_alerted"), F.lit(False)).cast("int"))
+        .alias("ground"))
+    d = per_flight.where(F.col("disrupted") == 1)
+    return d.groupBy("airline").agg(
+        F.count(F.lit(1)).alias("disrupted_flights"),
+        F.count_if(F.col("crew") == 0).alias("without_crew_alert"),
+        F.count_if(F.col("ground") == 0).alias("without_ground_alert"),
+        F.count_if((F.col("crew") == 0) & (F.col("ground") == 0)).alias("without_any_alert"))
+
+
 _EVENT_TIME = STRICT_UTC_SQL.format(c='"timestamp"')
 
+CREW_NOTIFICATION_GAPS_SQL = """
+WITH f AS (
+    SELECT flight_number, max(airline) AS airline,
+           max(CASE WHEN upper(trim(status)) IN ('DELAYED', 'HOLDING', 'DIVERTING',
+                                                 'OVERNIGHT_DIVERSION', 'CANCELLED')
+                      OR coalesce(delay_minutes, 0) > 0 THEN 1 ELSE 0 END) AS disrupted,
+           max(CASE WHEN crew_notification THEN 1 ELSE 0 END) AS crew,
+           max(CASE WHEN ground_services_alerted THEN 1 ELSE 0 END) AS ground
+    FROM irops_events WHERE flight_number IS NOT NULL GROUP BY flight_number
+)
+SELECT airline, count(*) AS disrupted_flights,
+       count(*) FILTER (WHERE crew = 0) AS without_crew_alert,
+       count(*) FILTER (WHERE ground = 0) AS without_ground_alert,
+       count(*) FILTER (WHERE crew = 0 AND ground = 0) AS without_any_alert
+FROM f WHERE disrupted = 1 GROUP BY airline
+"""
+
 DELAY_REASONS_BY_AIRLINE_SQL = """
 SELECT airline, reason, count(*) AS events, count(DISTINCT flight_number) AS flights,
        count(delay_minutes) AS delayed_reports, avg(delay_minutes) AS avg_delay_minutes,

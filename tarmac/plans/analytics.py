@@ -41,6 +41,10 @@ def delay_reasons_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.delay_reasons_by_airline(_t(spark, tables_dir, "irops_events"))
 
 
+def crew_notification_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return events.crew_notification_gaps(_t(spark, tables_dir, "irops_events"))
+
+
 def feed_latency_by_airline(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.feed_latency_by_airline(_t(spark, tables_dir, "irops_events"))
 

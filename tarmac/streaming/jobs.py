@@ -140,9 +140,14 @@ def stream_enrich_events(events: DataFrame, manifest: DataFrame, out_path: str,
     """Enrich events as they arrive against manifests loaded before the stream (append only).
 
     A stream-static left join; the file sink's commit log makes every
-    micro-batch land exactly once across restarts.
+    micro-batch land exactly once across restarts.  The passenger summary is
+    computed once when the stream starts and saved beside the output, so
+    micro-batches read the saved summary instead of aggregating all
+    manifests again each time.
     """
-    summary = enrichment.passenger_summary(manifest)
+    summary_path = f"{out_path.rstrip('/')}_manifest_summary"
+    enrichment.passenger_summary(manifest).write.mode("overwrite").parquet(summary_path)
+    summary = manifest.sparkSession.read.parquet(summary_path)
     enriched = enrichment.enrich_events(events, summary)
     writer = enriched.writeStream.format("parquet").outputMode("append").option("path", out_path)
     return _start(writer, checkpoint, available_now)

@@ -171,8 +171,10 @@ def read_records(index: DataFrame, folder: str, with_payload: bool = False) -> D
                     .astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
                 yield out if with_payload else out.drop(columns="payload")
 
+    # A stated number of partitions stays: the index is small, but what it points to isn't.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     placed = index.select("file", "offset", "length") \
-        .repartition("file", F.floor(F.col("offset") / (4 * MAX_READ))) \
+        .repartition(tasks, "file", F.floor(F.col("offset") / (4 * MAX_READ))) \
         .sortWithinPartitions("file", "offset")
     return placed.mapInPandas(read, schema)
 

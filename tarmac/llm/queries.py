@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, line_dedup, quality, secret_scan, simhash, warc
+from tarmac.llm import bpe, kneser_ney, line_dedup, quality, secret_scan, simhash, warc
 from tarmac.llm.tables import read_table, saved
 from tarmac.session import new_run_dir
 
@@ -69,3 +69,13 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
         F.sha2(listed(fixed).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a model learned from six sevenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held = kneser_ney.held_out(F.col("doc_id"))
+    model = kneser_ney.train(docs.where(~held))
+    return kneser_ney.score(docs, model).select(
+        "doc_id", held.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score", "score")

@@ -45,9 +45,10 @@ def total(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return keys[first], (np.add.reduceat(values[order], first, axis=0) if len(first) else values[:0])
 
 
-def blobs(keys: np.ndarray, values: np.ndarray, shards: int, shard: Callable) -> pd.DataFrame:
-    """Distinct keys and summed values of a task as one row per shard (BLOB_SCHEMA)."""
-    keys, values = total(keys, values)
+def blobs(keys: np.ndarray, values: np.ndarray, shards: int, shard: Callable, combine: Callable = total) \
+        -> pd.DataFrame:
+    """Distinct keys and combined values of a task as one row per shard (BLOB_SCHEMA)."""
+    keys, values = combine(keys, values)
     place = shard(keys, shards)
     order = np.argsort(place, kind="stable")
     cut = np.searchsorted(place[order], np.arange(shards + 1))
@@ -107,12 +108,20 @@ class HashStore:
         return found[back]
 
 
-def summed(parts: DataFrame, folder: str, width: int, shards: int, shard: Callable) -> HashStore:
-    """Add up blobs (BLOB_SCHEMA) with ``width`` values per key into a new store below ``folder``."""
+def summed(parts: DataFrame, folder: str, width: int, shards: int, shard: Callable,
+           combine: Callable = total, least: int = 0) -> HashStore:
+    """Combine blobs (BLOB_SCHEMA) with ``width`` values per key into a new store below ``folder``.
+
+    Values are added up unless ``combine`` does otherwise.  Keys whose first
+    value stays below ``least`` are left out.
+    """
     def merge(rows: pd.DataFrame) -> pd.DataFrame:
         keys = np.frombuffer(b"".join(rows["keys"]), np.uint64)
         counts = np.frombuffer(b"".join(rows["counts"]), np.uint32).reshape(-1, width)
-        keys, counts = total(keys, counts.astype(np.int64))
+        keys, counts = combine(keys, counts.astype(np.int64))
+        keys, counts = keys[counts[:, 0] >= least], counts[counts[:, 0] >= least]
+        if not len(keys):
+            return pd.DataFrame([], columns=["shard", "file", "n", "width"])
         store, root = open_store(folder)
         store.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.counts"

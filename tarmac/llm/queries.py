@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, kneser_ney, line_dedup, quality, secret_scan, simhash, warc
+from tarmac.llm import bpe, kneser_ney, line_dedup, quality, repeated_text, secret_scan, simhash, warc
 from tarmac.llm.tables import read_table, saved
 from tarmac.session import new_run_dir
 
@@ -79,3 +79,11 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kneser_ney.score(docs, model).select(
         "doc_id", held.alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every text when strings of 50 bytes that earlier documents have are removed."""
+    return repeated_text.remove_repeated_text(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes",
+        F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -134,6 +134,15 @@ def _equal_spans(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
     valid = (offset >= 0) & (offset < OFFSETS)
     row, inner, offset = row[valid], inner[valid], offset[valid]
     starts = begin[row] + inner
+    # A span whose hash no other has needs no sorting.
+    hashes = text.hashes(starts, starts + SPAN)
+    by_hash = np.argsort(hashes)
+    alike = hashes[by_hash[1:]] == hashes[by_hash[:-1]]
+    twin = np.zeros(len(starts), bool)
+    twin[by_hash] = np.concatenate((alike, [False])) | np.concatenate(([False], alike)) if len(starts) else False
+    starts, row, offset = starts[twin], row[twin], offset[twin]
+    if not len(starts):
+        return pd.DataFrame([], columns=["shard", "keys", "counts"])
     groups = mix(rows["gram"].to_numpy().view(np.uint64)[row] + offset.astype(np.uint64))
     order = sort_suffixes(text, starts, groups, SPAN)
     starts, groups, row, offset = starts[order], groups[order], row[order], offset[order]

@@ -32,17 +32,21 @@ class HashedText:
 
     def common(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
         """How many of the next ``length`` bytes from ``a`` and ``b`` agree, by binary search."""
-        shared = np.zeros(len(a), np.int64)
-        step = 1 << (length.bit_length() - 1)
-        while step:
-            fits = shared + step <= length
-            i, j = a + shared, b + shared
-            end = np.where(fits, step, 0)
-            same = (self._sums[i + end] - self._sums[i]) * self._shift[i] \
-                == (self._sums[j + end] - self._sums[j]) * self._shift[j]
-            shared += np.where(fits & same, step, 0)
-            step >>= 1
-        return shared
+        result = np.full(len(a), length)
+        differ = np.flatnonzero(~self._same(a, b, length))
+        a, b = a[differ], b[differ]
+        low, high = np.zeros(len(a), np.int64), np.full(len(a), length)  # shared: at least low, below high
+        for _ in range((length - 1).bit_length()):
+            middle = (low + high) // 2
+            same = self._same(a + low, b + low, middle - low)
+            low, high = np.where(same, middle, low), np.where(same, high, middle)
+        result[differ] = low
+        return result
+
+    def _same(self, a: np.ndarray, b: np.ndarray, length: np.ndarray | int) -> np.ndarray:
+        """Whether the next ``length`` bytes have one hash."""
+        return (self._sums[a + length] - self._sums[a]) * self._shift[a] \
+            == (self._sums[b + length] - self._sums[b]) * self._shift[b]
 
     def less(self, a: np.ndarray, b: np.ndarray, length: int, or_equal: np.ndarray) -> np.ndarray:
         """Whether the ``length`` bytes from ``a`` come before those from ``b`` (or equal them, if asked)."""

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, kneser_ney, line_dedup, quality, repeated_text, secret_scan, simhash, warc
+from tarmac.llm import bpe, decontaminate, kneser_ney, line_dedup, quality, repeated_text, secret_scan, simhash, warc
 from tarmac.llm.tables import read_table, saved
 from tarmac.session import new_run_dir
 
@@ -87,3 +87,9 @@ def texts_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_bytes",
         F.aggregate("removed", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, word for word or paraphrased."""
+    return decontaminate.contaminated(read_table(spark, tables_dir, "documents"),
+                                      read_table(spark, tables_dir, "benchmark"))

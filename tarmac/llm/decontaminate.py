@@ -26,6 +26,8 @@ from tarmac.llm.tokens import hash_words, text_bytes, text_groups
 # Word hashes share this many document frequencies.
 BUCKETS = 1 << 20
 SLICE = 1 << 14
+# Words in a larger share of the documents are stop words, which tell no item from another.
+STOP_SHARE = 0.02
 # Dimensions of the latent space, and how often the SVD refines it.
 RANK = 256
 PASSES = 2
@@ -55,7 +57,7 @@ def _sliced(vector: np.ndarray) -> pd.DataFrame:
 
 
 def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each bucket of word hashes, over all documents."""
+    """Inverse document frequency of each bucket of word hashes, over all documents; next to 0 for stop words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS + 1)
         for batch in batches:
@@ -69,7 +71,8 @@ def word_weights(docs: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_pandas(_sliced(total), preserve_index=False)
 
     total = _sum_vectors(docs.select("text").mapInArrow(count, "slice int, part binary"))
-    return np.log((total[BUCKETS] + 1) / (total[:BUCKETS] + 1)).astype(np.float32) + np.float32(0.01)
+    share = (total[:BUCKETS] + 1) / (total[BUCKETS] + 1)
+    return np.where(share > max(STOP_SHARE, 10 / (total[BUCKETS] + 1)), 0.01, -np.log(share)).astype(np.float32)
 
 
 def randomised_svd(rows: DataFrame, width: int, rank: int) -> np.ndarray:

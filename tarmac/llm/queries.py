@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, decontaminate, kneser_ney, line_dedup, quality, repeated_text, secret_scan, simhash, warc
+from tarmac.llm import bpe, decontaminate, html_text, kneser_ney, line_dedup, quality, repeated_text, secret_scan, simhash, warc
 from tarmac.llm.tables import read_table, saved
 from tarmac.session import new_run_dir
 
@@ -93,3 +93,10 @@ def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, word for word or paraphrased."""
     return decontaminate.contaminated(read_table(spark, tables_dir, "documents"),
                                       read_table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    trees = html_text.fit_trees(html_text.training_elements(spark))
+    return html_text.extract_text(read_table(spark, tables_dir, "pages"), trees) \
+        .withColumn("n_chars", F.char_length("text").cast("long"))

@@ -17,6 +17,7 @@ import numpy as np
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tarmac.llm.stores import open_store
 from tarmac.llm.tables import saved
@@ -146,3 +147,15 @@ def each_shard(spark, store: HashStore, use: Callable[[np.ndarray, np.ndarray],
                     yield from use(*store.arrays(shard))
 
     return spark.range(0, store.shards, 1, store.shards).mapInPandas(run, schema)
+
+
+def count_of_counts(spark, store: HashStore, value: int) -> list[int]:
+    """How many keys have 1, 2, 3 and 4 as the given value; how many have more; and the values' sum."""
+    def use(keys: np.ndarray, values: np.ndarray) -> Iterator[pd.DataFrame]:
+        own = values[:, value].astype(np.int64)
+        counts = np.bincount(np.minimum(own, 5), minlength=6)[1:].tolist()
+        yield pd.DataFrame([[*counts, int(own.sum())]], columns=list("abcdes"))
+
+    names = list("abcdes")
+    rows = each_shard(spark, store, use, ", ".join(f"{n} long" for n in names))
+    return [int(x or 0) for x in rows.agg(*[F.sum(n) for n in names]).first()]

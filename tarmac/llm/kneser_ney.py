@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.hash_store import BLOB_SCHEMA, HashStore, blobs, each_shard, even_shard, pair_shard, summed
+from tarmac.llm.hash_store import BLOB_SCHEMA, HashStore, blobs, count_of_counts, each_shard, even_shard, pair_shard, summed
 from tarmac.llm.tokens import hash_words, text_bytes, text_groups
 from tarmac.session import new_run_dir
 
@@ -84,18 +84,6 @@ def discounts(n1: int, n2: int, n3: int, n4: int) -> np.ndarray:
     return np.array([0.0, *(min(max(d, 0.1), i + 0.9) for i, d in enumerate(found))])
 
 
-def _count_of_counts(spark, store: HashStore, value: int) -> list[int]:
-    """How many keys have 1, 2, 3 and 4 as the given value; how many have more; and the values' sum."""
-    def use(keys: np.ndarray, values: np.ndarray) -> Iterator[pd.DataFrame]:
-        own = values[:, value].astype(np.int64)
-        counts = np.bincount(np.minimum(own, 5), minlength=6)[1:].tolist()
-        yield pd.DataFrame([[*counts, int(own.sum())]], columns=list("abcdes"))
-
-    names = list("abcdes")
-    rows = each_shard(spark, store, use, ", ".join(f"{n} long" for n in names))
-    return [int(x or 0) for x in rows.agg(*[F.sum(n) for n in names]).first()]
-
-
 @dataclass
 class BigramModel:
     """Counts and discounts; ``log10_probability`` scores tokens in their contexts."""
@@ -142,13 +130,13 @@ def train(texts: DataFrame) -> BigramModel:
     folder = new_run_dir(spark, "bigram-model")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     words = summed(_counted(texts, False, tasks), f"{folder}/words", 1, tasks, even_shard)
-    *_, n_tokens = _count_of_counts(spark, words, 0)
+    *_, n_tokens = count_of_counts(spark, words, 0)
     shards = max(tasks, n_tokens // TOKENS_PER_SHARD)
     pairs = summed(_counted(texts, True, shards), f"{folder}/pairs", 1, shards, pair_shard)
     parts = each_shard(spark, pairs, _context_parts(pairs, shards), BLOB_SCHEMA)
     contexts = summed(parts, f"{folder}/contexts", 5, shards, even_shard)
-    pair_counts = _count_of_counts(spark, pairs, 0)
-    word_counts = _count_of_counts(spark, contexts, 4)
+    pair_counts = count_of_counts(spark, pairs, 0)
+    word_counts = count_of_counts(spark, contexts, 4)
     word_discounts = discounts(*word_counts[:4])
     n_pairs = word_counts[5]
     freed = np.array([word_counts[0], word_counts[1], sum(word_counts[2:5])]) @ word_discounts[1:]

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.llm.hash_store import BLOB_SCHEMA, HashStore, blobs, each_shard, even_shard, summed
+from tarmac.llm.hash_store import BLOB_SCHEMA, HashStore, blobs, count_of_counts, each_shard, even_shard, summed
 from tarmac.llm.suffix_sort import HashedText, sort_suffixes
 from tarmac.llm.tokens import mix, text_bytes, text_groups
 from tarmac.session import new_run_dir
@@ -34,8 +34,8 @@ from tarmac.session import new_run_dir
 SPAN = 50
 GRAM = 20
 OFFSETS = SPAN - GRAM + 1  # where an anchor can stand in a span; the bits of one 32-bit value
-# Anchors with more contexts than this send each span by its own hash instead of all contexts to one task.
-CROWDED = 2000
+# A task compares about so many contexts.  Anchors with more send each span by its own hash instead.
+CONTEXTS_PER_TASK = 20_000
 
 _BLOBS = pa.schema([("shard", pa.int32()), ("keys", pa.binary()), ("counts", pa.binary())])
 _NO_ID = np.iinfo(np.int64).max
@@ -122,39 +122,45 @@ def _packed(frame: pd.DataFrame) -> pa.RecordBatch:
     return pa.RecordBatch.from_pandas(frame, schema=_BLOBS, preserve_index=False)
 
 
+def _sorted_extensions(data: np.ndarray, starts: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the suffixes at ``starts`` within their anchor, and how many bytes each shares with the one before."""
+    text = HashedText(np.concatenate((data, np.zeros(SPAN + 1, np.uint8))))
+    order = sort_suffixes(text, starts, grams, SPAN)
+    shared = np.full(len(order), -1)  # -1: the first of its anchor
+    inner = np.flatnonzero(grams[order[1:]] == grams[order[:-1]]) + 1
+    shared[inner] = text.agreeing_bytes(starts[order[inner - 1]], starts[order[inner]], SPAN)
+    return order, shared
+
+
 def _equal_spans(rows: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """Which spans of the contexts in a shard also stand in a smaller document, as bits per anchor."""
-    text = HashedText(np.frombuffer(b"".join(rows["context"]), np.uint8))
+    """Which spans of the contexts in a shard also stand in a smaller document, as bits per anchor.
+
+    Contexts are sorted by the suffix from their anchor on, and by the reversed
+    text before it.  Two spans are equal if both extensions are long enough.
+    """
+    data = np.frombuffer(b"".join(rows["context"]), np.uint8)
     sizes = rows["context"].map(len).to_numpy()
-    begin = np.cumsum(sizes) - sizes
-    spans = sizes - SPAN + 1
-    row = np.repeat(np.arange(len(rows)), spans)
-    inner = np.arange(len(row)) - np.repeat(np.cumsum(spans) - spans, spans)
-    offset = rows["anchor"].to_numpy()[row] - inner  # of the anchor in the span
-    valid = (offset >= 0) & (offset < OFFSETS)
-    row, inner, offset = row[valid], inner[valid], offset[valid]
-    starts = begin[row] + inner
-    # A span whose hash no other has needs no sorting.
-    hashes = text.hashes(starts, starts + SPAN)
-    by_hash = np.argsort(hashes)
-    alike = hashes[by_hash[1:]] == hashes[by_hash[:-1]]
-    twin = np.zeros(len(starts), bool)
-    twin[by_hash] = np.concatenate((alike, [False])) | np.concatenate(([False], alike)) if len(starts) else False
-    starts, row, offset = starts[twin], row[twin], offset[twin]
-    if not len(starts):
-        return pd.DataFrame([], columns=["shard", "keys", "counts"])
-    groups = mix(rows["gram"].to_numpy().view(np.uint64)[row] + offset.astype(np.uint64))
-    order = sort_suffixes(text, starts, groups, SPAN)
-    starts, groups, row, offset = starts[order], groups[order], row[order], offset[order]
-    same = (groups[1:] == groups[:-1]) & (text.common(starts[:-1], starts[1:], SPAN) == SPAN)
-    same[same] = text.equal(starts[:-1][same], starts[1:][same], SPAN)
-    run = np.cumsum(np.concatenate(([0], ~same)))
-    ids = rows["doc_id"].to_numpy()[row]
-    least = np.full(run[-1] + 1, _NO_ID)
-    np.minimum.at(least, run, ids)
-    repeated = ids > least[run]
-    places = rows["place"].to_numpy().view(np.uint64)[row[repeated]]
-    return blobs(places, (1 << offset[repeated])[:, None], shards, even_shard)
+    anchor = rows["anchor"].to_numpy()
+    at = np.cumsum(sizes) - sizes + anchor
+    grams, ids = rows["gram"].to_numpy().view(np.uint64), rows["doc_id"].to_numpy()
+    right, right_shared = _sorted_extensions(data, at, grams)
+    left, left_shared = _sorted_extensions(data[::-1], len(data) - at, grams)
+    bits = np.zeros(len(rows), np.int64)
+    after, before = np.empty(len(rows), np.int64), np.empty(len(rows), np.int64)
+    for offset in range(OFFSETS):
+        after[right] = np.cumsum(right_shared < SPAN - offset)
+        before[left] = np.cumsum(left_shared < offset)
+        fits = np.flatnonzero((anchor >= offset) & (sizes - anchor >= SPAN - offset))
+        if not len(fits):
+            continue
+        key = after[fits] * (len(rows) + 1) + before[fits]
+        order = np.lexsort((ids[fits], key))
+        key, fits = key[order], fits[order]
+        first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        least = np.repeat(ids[fits[first]], np.diff(first, append=len(key)))
+        bits[fits[ids[fits] > least]] |= 1 << offset
+    found = bits > 0
+    return blobs(rows["place"].to_numpy().view(np.uint64)[found], bits[found, None], shards, even_shard)
 
 
 class _Steps:
@@ -184,11 +190,14 @@ class _Steps:
         self.variants = variants_ = summed(each_shard(spark, first, variants, BLOB_SCHEMA), f"{folder}/variants", 1,
                                            shards, even_shard, least=2)
 
+        *_, n_contexts = count_of_counts(spark, variants_, 0)
+        tasks = max(shards, n_contexts // CONTEXTS_PER_TASK)
+
         def edges(found: Anchors, _) -> Iterator[pa.RecordBatch]:
             n = own_variants(found, shared, first, variants_)
             for crowded in (False, True):
-                chosen = np.flatnonzero((n > CROWDED) if crowded else (n > 1) & (n <= CROWDED))
-                yield _context_rows(found, chosen, crowded, shards)
+                chosen = np.flatnonzero((n > CONTEXTS_PER_TASK) if crowded else (n > 1) & (n <= CONTEXTS_PER_TASK))
+                yield _context_rows(found, chosen, crowded, tasks)
 
         rows = _scan(docs, edges, CONTEXT_SCHEMA)
         covered = rows.groupBy("shard").applyInPandas(lambda rows: _equal_spans(rows, shards), BLOB_SCHEMA)

@@ -55,12 +55,13 @@ class HashedText:
         at = np.minimum(shared, length - 1)
         return np.where(differ, self.data[a + at] < self.data[b + at], or_equal)
 
-    def equal(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
-        """Whether the bytes themselves agree, so that a hash collision changes nothing."""
-        same = np.ones(len(a), bool)
+    def agreeing_bytes(self, a: np.ndarray, b: np.ndarray, length: int) -> np.ndarray:
+        """As ``common``, but from the bytes themselves, so that a hash collision changes nothing."""
+        same, shared = np.ones(len(a), bool), np.zeros(len(a), np.int64)
         for i in range(length):
             same &= self.data[a + i] == self.data[b + i]
-        return same
+            shared += same
+        return shared
 
 
 def sort_suffixes(text: HashedText, starts: np.ndarray, groups: np.ndarray, length: int) -> np.ndarray:

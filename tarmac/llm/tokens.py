@@ -26,11 +26,16 @@ def mix(keys: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(31))
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n-1, modulo 2^64."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """``base`` to the powers 0 to n-1, modulo 2^64; kept for the next batch."""
+    if len(_POWERS.get(base, ())) < n:
+        out = np.full(n, base, np.uint64)
+        out[:1] = 1
+        _POWERS[base] = np.cumprod(out, dtype=np.uint64)
+    return _POWERS.get(base, np.zeros(0, np.uint64))[:n]
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

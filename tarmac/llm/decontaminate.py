@@ -37,7 +37,7 @@ WINDOWS = (16, 32, 64)
 MIN_COSINE = 0.4
 # Share of an item's words that must occur in order.
 MIN_OVERLAP = 0.6
-# Without an answer column, the item's most specific words stand for its answer; half of them must occur.
+# Without an answer column, the item's last words stand for its answer; half of them must occur.
 ANSWER_WORDS = 4
 
 
@@ -121,7 +121,7 @@ class ItemIndex:
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashed]))
         answers = [item.answer if "answer" in item else None for item in items]
         self.answers = [hash_words(*text_bytes(pa.array([answer])))[0].tolist() if answer
-                        else self._specific(h) for answer, h in zip(answers, hashed)]
+                        else h[-ANSWER_WORDS:].tolist() for answer, h in zip(answers, hashed)]
         # Long items are searched for by passages of the longest window.
         passages = [(i, *self._vector(h[a:a + WINDOWS[-1]])) for i, h in enumerate(hashed)
                     for a in range(0, len(h), WINDOWS[-1]) if a == 0 or len(h) - a >= WINDOWS[0]]
@@ -132,10 +132,6 @@ class ItemIndex:
         latent = np.array([v @ self.basis[c] for _, c, v in passages])
         self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
-    def _specific(self, words: np.ndarray) -> list[int]:
-        order = np.argsort(-self.weights[(words % np.uint64(BUCKETS)).astype(np.int64)], kind="stable")
-        return words[order[:ANSWER_WORDS]].tolist()
-
     def _vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Columns and normalised TF-IDF weights of a passage."""
         distinct, counts = np.unique(words, return_counts=True)

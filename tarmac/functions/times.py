@@ -12,11 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted form: four-digit year, literal T and Z, whole seconds.
-STRICT_UTC_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})Z$"
+STRICT_UTC_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}Z\z"
 
 # RFC 3339 date-time: fractional seconds and numeric offsets allowed, T or t.
 RFC3339_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]\d{2}:\d{2})$")
+    r"\A\d{4}-\d{2}-\d{2}[Tt]\d{2}:\d{2}:\d{2}(\.\d+)?([Zz]|[+-]([01]\d|2[0-3]):[0-5]\d)\z")
 
 # The strict form in DuckDB SQL, for reference answers written as SQL; ``{c}``
 # is the text expression.
@@ -25,7 +25,7 @@ STRICT_UTC_SQL = (
     "THEN try_strptime({c}, '%Y-%m-%dT%H:%M:%SZ') END")
 
 # Full date, yyyy-MM-dd.
-DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}$"
+DATE_PATTERN = r"\A\d{4}-\d{2}-\d{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,12 +35,7 @@ def _col(c: Column | str) -> Column:
 def strict_utc(text: Column | str) -> Column:
     """UTC wall-clock ``timestamp_ntz`` of text in the exact strict form, else NULL."""
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, STRICT_UTC_PATTERN, i).cast("int")
-
-    built = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(t.rlike(STRICT_UTC_PATTERN), built)
+    return F.when(t.rlike(STRICT_UTC_PATTERN), F.substring(t, 1, 19).try_cast("timestamp_ntz"))
 
 
 def minutes_between(start: Column, end: Column) -> Column:
@@ -69,12 +64,7 @@ def is_full_date(text: Column | str) -> Column:
 def strict_utc_instant(text: Column | str) -> Column:
     """The strict-form text as an instant (``timestamp``), independent of the session zone."""
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, STRICT_UTC_PATTERN, i).cast("int")
-
-    built = F.try_make_timestamp(part(1), part(2), part(3), part(4), part(5), part(6), F.lit("UTC"))
-    return F.when(t.rlike(STRICT_UTC_PATTERN), built)
+    return F.when(t.rlike(STRICT_UTC_PATTERN), t.try_cast("timestamp"))
 
 
 def whole_minutes_between_instants(start: Column, end: Column) -> Column:

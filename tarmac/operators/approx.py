@@ -56,13 +56,16 @@ def sample_events_by_airline(events: DataFrame, per_stratum: int = 100,
                              seed: int = 7) -> DataFrame:
     """Up to ``per_stratum`` events per airline, uniformly without replacement.
 
-    Every row gets a seeded random key; each input partition keeps only its
+    Every row's key is a hash of the seed, its values, and a number among
+    identical rows, so the sample doesn't depend on where rows lie.  Each partition keeps only its
     ``per_stratum`` smallest keys per airline, and the final choice ranks at
     most partitions x ``per_stratum`` candidates per airline, so a dominant
     airline never lands whole in one task.
     """
     cols = ["airline", "event_id", "msg_ts", "flight_number", "status", "timestamp"]
-    keyed = events.select(*cols).withColumn("_r", F.rand(seed)) \
+    copies = events.groupBy(*cols).agg(F.count("*").cast("int").alias("_n"))
+    keyed = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n")))) \
+        .withColumn("_r", F.xxhash64(F.lit(seed), *cols, "_copy")) \
         .withColumn("_pid", F.spark_partition_id())
     local = Window.partitionBy("_pid", "airline").orderBy("_r")
     candidates = keyed.withColumn("_lr", F.row_number().over(local)) \

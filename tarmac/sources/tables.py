@@ -5,13 +5,9 @@ A folder holds one ``{name}.parquet`` per table: the five typed feeds
 ``hotel_inventory``, ``transport_availability``), the raw topic records
 (``feed_messages``) and the landing-folder files (``feed_files``).
 
-Parquet splits at row-group boundaries, so a table written as one large row
-group is scanned by a single task, and every stage that does not shuffle
-(typing JSON, building passenger arrays, joining against a broadcast table)
-would then run in one task however many cores there are.  ``read_table``
-therefore spreads a scan that yields fewer splits than the session's
-parallelism over that many partitions.  A large table read on a cluster
-already has many splits and is left exactly as scanned.
+Tables are read as they are stored.  Where few large row groups would leave
+cores idle, set ``spark.tarmac.scanPartitions``: every table read is then spread
+over that many partitions, whatever its size.
 """
 
 from __future__ import annotations
@@ -28,29 +24,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Tables smaller than this (on disk) are cheaper to process in one task than to move.
-BALANCE_MIN_BYTES = 4 * 1024 * 1024
-# Raw JSON text is parsed field by field, costing far more per stored byte.
-JSON_TEXT_TABLES = {"feed_messages": 256 * 1024, "feed_files": 256 * 1024}
-
-
-def balanced(df: DataFrame, min_bytes: int = BALANCE_MIN_BYTES) -> DataFrame:
-    """``df`` spread over the session's parallelism when it is large but scanned in few splits.
-
-    The split count alone can mislead: Parquet byte ranges without a row-group
-    start are empty, so a one-row-group file may show several splits.  Small
-    tables are left alone.  The size is the planner's estimate (bytes on disk).
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > min_bytes:
-        return df.repartition(target)
-    return df
+SCAN_PARTITIONS_CONF = "spark.tarmac.scanPartitions"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One feed table.  Projection and filters applied later reach the Parquet scan."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    return balanced(df, JSON_TEXT_TABLES.get(name, BALANCE_MIN_BYTES))
+    partitions = spark.conf.get(SCAN_PARTITIONS_CONF, None)
+    return df.repartition(int(partitions)) if partitions else df

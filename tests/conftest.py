@@ -1,18 +1,13 @@
-"""Shared fixtures: one local Spark session, the test table folders, and DuckDB comparisons."""
+"""Shared fixtures: one local Spark session and the test table folders."""
 
 from __future__ import annotations
 
-import datetime
-import decimal
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 
 from tarmac.session import build_session
-from tarmac.sources.tables import TABLES
 
 
 def data_root() -> str:
@@ -42,61 +37,3 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
-
-
-def table_dirs() -> list[str]:
-    """sf0.01 plus the small copy with nulls and repeated rows, when present."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        return []
-    dirs = [os.path.join(root, "sf0.01")]
-    odd = os.path.join(root, "odd")
-    if os.path.isdir(odd):
-        dirs.append(odd)
-    return dirs
-
-
-def normalise(v):
-    """Comparable plain Python value: rows and dicts as sorted tuples, floats rounded."""
-    if hasattr(v, "asDict"):
-        v = v.asDict(recursive=True)
-    if isinstance(v, dict):
-        return tuple(sorted((k, normalise(x)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(normalise(x) for x in v)
-    if isinstance(v, float):
-        return round(v, 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, (bytes, bytearray)):
-        return bytes(v)
-    return v
-
-
-def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], Counter]:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, Counter(tuple(normalise(x) for x in r) for r in cur.fetchall())
-
-
-def spark_rows(df) -> Counter:
-    return Counter(tuple(normalise(x) for x in r) for r in df.collect())
-
-
-def assert_same_rows(df, tables_dir: str, sql: str) -> None:
-    cols, expected = duckdb_rows(tables_dir, sql)
-    assert df.columns == cols
-    got = spark_rows(df)
-    missing = expected - got
-    extra = got - expected
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:2]}; "
-        f"{sum(extra.values())} unexpected, e.g. {list(extra)[:2]}")

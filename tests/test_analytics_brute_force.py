@@ -14,7 +14,7 @@ import pytest
 from tarmac.operators import accommodation, approx, schedules
 from tarmac.plans import analytics
 
-from conftest import table_dirs
+from feed_tables import table_dirs
 
 
 def load(tables_dir, name):

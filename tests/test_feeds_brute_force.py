@@ -16,7 +16,7 @@ import pytest
 from tarmac import schemas
 from tarmac.plans import feeds
 
-from conftest import table_dirs
+from feed_tables import table_dirs
 
 
 def messages(tables_dir, topic=None):

@@ -16,7 +16,7 @@ from tarmac import schemas
 from tarmac.operators import enrichment, performance
 from tarmac.streaming import jobs
 
-from conftest import spark_rows
+from feed_tables import spark_rows
 
 EVENT_SCHEMA = ", ".join(
     ["msg_key string", "msg_ts timestamp"]

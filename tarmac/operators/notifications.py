@@ -67,38 +67,3 @@ def passenger_level_notifications(enriched: DataFrame) -> DataFrame:
     keys = ["event_id", "pnr", "passenger_name", "onward_connection"]
     return latest_per_key(c, keys, ["flight_number"],
                           keys + ["flight_number", "message"])
-
-
-SMS_CANDIDATES_SQL_TEMPLATE = """
-SELECT e.event_id, cp.pnr, e.flight_number, cp.name AS passenger_name, cp.onward_connection,
-       'CONNECTION_AT_RISK' AS notification_type,
-       'URGENT: Flight ' || e.flight_number || ' is diverting. Your connection to '
-           || cp.onward_connection
-           || ' may be affected. Please contact airline staff upon landing.' AS message
-FROM ({enriched}) e, unnest(e.connection_passengers) AS u(cp)
-WHERE e.status = 'DIVERTING' AND e.event_id IS NOT NULL AND cp.pnr IS NOT NULL
-"""
-
-
-def sms_notifications_sql(enriched_sql: str) -> str:
-    """Reference answer in DuckDB SQL over an enriched-events query."""
-    candidates = SMS_CANDIDATES_SQL_TEMPLATE.format(enriched=enriched_sql)
-    return f"""
-SELECT event_id, pnr, flight_number, passenger_name, onward_connection, notification_type, message
-FROM ({candidates}) c
-QUALIFY row_number() OVER (
-    PARTITION BY event_id, pnr
-    ORDER BY passenger_name DESC NULLS LAST, onward_connection DESC NULLS LAST,
-             flight_number DESC NULLS LAST) = 1
-"""
-
-
-def passenger_level_sql(enriched_sql: str) -> str:
-    """Reference answer in DuckDB SQL: distinct candidates per passenger."""
-    candidates = SMS_CANDIDATES_SQL_TEMPLATE.format(enriched=enriched_sql)
-    return f"""
-SELECT DISTINCT ON (event_id, pnr, passenger_name, onward_connection)
-       event_id, pnr, passenger_name, onward_connection, flight_number, message
-FROM ({candidates}) c
-ORDER BY event_id, pnr, passenger_name, onward_connection, flight_number DESC NULLS LAST
-"""

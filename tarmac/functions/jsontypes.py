@@ -9,7 +9,7 @@ wrong type from a right one.  Everything stays inside Spark expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,20 @@ _KINDS = {
 }
 
 
+def parse_document(text: Column) -> Column:
+    """The JSON value that is the whole of ``text``, as a variant; NULL if there is none.
+
+    Of repeated keys the last one counts.  Spark's parser stops after the first
+    value and ignores the rest, so the text is parsed as the first element of an
+    array.  A hash of the text follows as the second, which no text holds itself:
+    it stands there only if the text was one value and nothing else.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    mark = F.xxhash64(text)
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "bigint") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def field(v: Column, name: str) -> Column:
     """The variant value of a top-level field; NULL when absent, a variant null when null."""
     return F.try_variant_get(v, f"$['{name}']", "variant")
@@ -31,14 +45,16 @@ def field(v: Column, name: str) -> Column:
 def json_kind(v: Column) -> Column:
     """JSON type of a variant value.
 
-    Whole numbers (including ``90.0``, which parses to a scale-0 decimal) are
-    ``integer``; other numbers are ``number``.
+    Whole numbers (including ``90.0``, which parses to a scale-0 decimal, and
+    ``1e2``, a double) are ``integer``; other numbers are ``number``.
     """
     # One schema_of_variant call; the type name is cut before any parameters.
     whole = F.regexp_replace(F.schema_of_variant(v), r"^DECIMAL\(\d+,0\)$", "BIGINT")
     name = F.regexp_replace(whole, r"[<(].*$", "")
     kinds = F.create_map(*[F.lit(x) for pair in _KINDS.items() for x in pair])
-    return F.coalesce(F.try_element_at(kinds, name), F.when(v.isNotNull(), F.lit("other")))
+    double = F.when(name == "DOUBLE", F.try_variant_get(v, "$", "double"))
+    return F.when(F.rint(double) == double, F.lit("integer")) \
+        .otherwise(F.coalesce(F.try_element_at(kinds, name), F.when(v.isNotNull(), F.lit("other"))))
 
 
 def as_array(v: Column) -> Column:

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field as dc_field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.jsontypes import as_array, field, json_kind
+from tarmac.functions.jsontypes import as_array, field, json_kind, parse_document
 from tarmac.functions.times import is_full_date, is_rfc3339
 from tarmac.sources.topics import unreadable_reason
 
@@ -96,7 +96,7 @@ def message_breaches(messages: DataFrame, topics: list[str], document: Rule) ->
     """``(topic, msg_offset, path, rule)`` for every breach in the messages of ``topics``."""
     m = messages.where(F.col("topic").isin(*topics))
     not_object = unreadable_reason(F.col("value")).isNotNull()
-    v = F.try_parse_json("value")
+    v = parse_document(F.col("value"))
     root = F.lit("$")
     members = [_checks(field(v, r.name), F.lit("$." + r.name), r) for r in document.fields]
     all_breaches = F.when(not_object, F.array(_breach(root, "json"))) \

@@ -19,7 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.functions.jsontypes import field, json_kind
+from tarmac.functions.jsontypes import field, parse_document
 from tarmac.operators.ordered import sequence_numbers
 
 EVENTS_FOLDER = "irops_events"
@@ -75,18 +75,10 @@ def scan_event_directory(files: DataFrame) -> DataFrame:
                            (F.col("_seq0") + 1).cast("int").alias("seq"))
 
 
-def _parsed(content: Column) -> Column:
-    return F.try_parse_json(content)
-
-
-def _is_object(content: Column) -> Column:
-    return F.coalesce(json_kind(_parsed(content)) == "object", F.lit(False))
-
-
 def split_schedule_envelope(files: DataFrame) -> DataFrame:
     """One record per element of a schedule file's ``schedules`` array, as JSON text."""
     s = files.where(F.col("folder") == SCHEDULES_FOLDER)
-    arr = F.try_variant_get(_parsed(F.col("content")), "$.schedules", "array<variant>")
+    arr = F.try_variant_get(parse_document(F.col("content")), "$.schedules", "array<variant>")
     return (s.select("path", F.posexplode(arr).alias("position", "_element"))
             .select("path", F.col("position").cast("int").alias("position"),
                     F.to_json("_element").alias("value")))
@@ -109,10 +101,10 @@ def _reference_topic(file_name: Column) -> Column:
 
 def _reference_records(files: DataFrame) -> DataFrame:
     r = files.where(F.col("folder") == REFERENCE_FOLDER) \
-        .where(_is_object(F.col("content"))) \
+        .where(parse_document(F.col("content")).isNotNull()) \
         .withColumn("topic", _reference_topic(F.col("file_name"))) \
         .where(F.col("topic").isNotNull())
-    v = _parsed(F.col("content"))
+    v = parse_document(F.col("content"))
     key = F.coalesce(*[F.when(F.col("topic") == t, F.try_variant_get(v, f"$['{k}']", "string"))
                        for t, k in REFERENCE_KEYS.items()])
     return r.select("topic", key.alias("key"), F.col("content").alias("value"),
@@ -121,7 +113,7 @@ def _reference_records(files: DataFrame) -> DataFrame:
 
 def _event_records(files: DataFrame) -> DataFrame:
     e = files.where((F.col("folder") == EVENTS_FOLDER) & _is_event_file(F.col("file_name"))) \
-        .where(_is_object(F.col("content")))
+        .where(parse_document(F.col("content")).isNotNull())
     return e.select(F.lit("irops_events").alias("topic"),
                     F.regexp_replace("file_name", r"\.json$", "").alias("key"),
                     F.col("content").alias("value"),
@@ -131,7 +123,7 @@ def _event_records(files: DataFrame) -> DataFrame:
 def load_feed_files(files: DataFrame, groups: Iterable[str] = tuple(GROUPS)) -> DataFrame:
     """Keyed topic records ``(topic, key, value, source_path, position)`` of the chosen groups.
 
-    Empty and invalid files give no record (``ingest_report`` counts them);
+    Reference and event files may hold any JSON value, not only objects.  Empty and invalid files give no record (``ingest_report`` counts them);
     identical files give identical records.
     """
     chosen = set(groups)
@@ -165,14 +157,13 @@ def _file_topic(folder: Column, file_name: Column) -> Column:
 def ingest_report(files: DataFrame) -> DataFrame:
     """Per topic: records sent and files that failed (empty or not valid JSON).
 
-    Files skipped for their name (``.json.nouse``) count in neither column.
+    Files skipped for their name (``.json.nouse``) count in neither column, but
+    their topic has a row.
     """
-    considered = files.where((F.col("folder") != EVENTS_FOLDER) | _is_event_file(F.col("file_name")))
     topic = _file_topic(F.col("folder"), F.col("file_name"))
-    parsed = _parsed(F.col("content"))
-    is_sched = F.col("folder") == SCHEDULES_FOLDER
-    failed = F.when(is_sched, parsed.isNull()).otherwise(~_is_object(F.col("content")))
-    per_file = considered.select(topic.alias("topic"), failed.alias("failed")) \
+    skipped = (F.col("folder") == EVENTS_FOLDER) & ~_is_event_file(F.col("file_name"))
+    failed = ~skipped & parse_document(F.col("content")).isNull()
+    per_file = files.select(topic.alias("topic"), failed.alias("failed")) \
         .where(F.col("topic").isNotNull())
     failed_counts = per_file.groupBy("topic").agg(F.count_if("failed").alias("failed"))
     sent = load_feed_files(files).groupBy("topic").agg(F.count(F.lit(1)).alias("sent"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac import schemas
-from tarmac.functions.jsontypes import field, typed_value, undeclared_json
+from tarmac.functions.jsontypes import field, parse_document, typed_value, undeclared_json
 from tarmac.operators.ordered import sequence_numbers
 from tarmac.sources.registry import JSON_OPTIONS
 
@@ -29,7 +29,7 @@ KEEP_UNDECLARED = {"irops_events"}
 
 def unreadable_reason(value: Column) -> Column:
     """Why a message value cannot be typed, or NULL when it is a JSON object."""
-    parsed = F.try_parse_json(value)
+    parsed = parse_document(value)
     starts_object = value.rlike(r"^[ \t\r\n]*\{")
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(F.trim(value, F.lit(" \t\r\n")) == "", F.lit("empty_value"))
@@ -39,7 +39,7 @@ def unreadable_reason(value: Column) -> Column:
 
 def typed_columns(value: Column, schema: T.StructType, keep_undeclared: bool) -> list[Column]:
     """Declared fields of a JSON object text, exactly typed, plus ``extra_json`` if kept."""
-    v = F.try_parse_json(value)
+    v = parse_document(value)
     # from_json keeps objects and arrays found in string fields as compact text
     # in their original key order; the variant decides whether a type is right.
     string_fields = [f for f in schema.fields if isinstance(f.dataType, T.StringType)]

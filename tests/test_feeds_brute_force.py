@@ -282,6 +282,7 @@ def expected_records(tables_dir):
     for f in files:
         folder, name, content = f["folder"], f["file_name"], f["content"]
         if folder == "irops_events" and not name.endswith(".json"):
+            failed["irops_events"] += 0
             continue
         if folder == "schedules":
             topic = "flight_schedule"
@@ -292,11 +293,11 @@ def expected_records(tables_dir):
             if topic is None:
                 continue
         try:
-            doc = json.loads(content) if content.strip() else None
+            doc, valid = json.loads(content), True
         except ValueError:
-            doc = None
+            doc, valid = None, False
         if folder == "schedules":
-            if doc is None:
+            if not valid:
                 failed[topic] += 1
                 continue
             failed[topic] += 0
@@ -309,11 +310,12 @@ def expected_records(tables_dir):
                 out[(topic, key, json.dumps(el, sort_keys=True), f["path"])] += 1
                 sent[topic] += 1
             continue
-        if not isinstance(doc, dict):
+        if not valid:
             failed[topic] += 1
             continue
         failed[topic] += 0
-        key = name[:-len(".json")] if folder == "irops_events" else doc.get(prefixes[topic])
+        key = name[:-len(".json")] if folder == "irops_events" else \
+            doc.get(prefixes[topic]) if isinstance(doc, dict) else None
         out[(topic, key, json.dumps(doc, sort_keys=True), f["path"])] += 1
         sent[topic] += 1
     return out, failed, sent

@@ -6,16 +6,15 @@
 * ``KeyedTable`` is an upsert table (the last write for a key wins).  Each
   write goes to its own ``batch=N`` folder, overwritten on a retry, so a
   re-run batch (a lost executor, a restarted stream) never duplicates rows.
-  Readers resolve the newest batch per key.  With ``replace_groups`` a batch
-  replaces *all* rows of each group it touches, which is how a stream keeps a
-  table without a unique key (several rows per flight) current.
+  Readers resolve the newest batch per key.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -24,6 +23,19 @@ from tarmac.operators.latest import latest_per_key
 
 BATCH_COLUMN = "batch"
 
+# Error conditions of a folder that does not exist, and of one without any data file.
+NO_DATA = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_present(read: Callable[[str], DataFrame], path: str) -> DataFrame | None:
+    """``read(path)``, or None if nothing has been written there; any other failure is raised."""
+    try:
+        return read(path)
+    except AnalysisException as error:
+        if error.getCondition() in NO_DATA:
+            return None
+        raise
+
 
 def create_table_as(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Materialise ``df`` at ``path`` and return the table read back.
@@ -57,17 +69,15 @@ class KeyedTable:
     """An upsert table on Parquet, one ``batch=N`` folder per write."""
 
     def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
-                 keys: Sequence[str], replace_groups: bool = False) -> None:
+                 keys: Sequence[str]) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.keys = list(keys)
-        self.replace_groups = replace_groups
 
     def declare(self) -> KeyedTable:
         """Create the table folder with its schema and keys, holding no rows."""
-        meta = {"schema": json.loads(self.schema.json()), "keys": self.keys,
-                "replace_groups": self.replace_groups}
+        meta = {"schema": json.loads(self.schema.json()), "keys": self.keys}
         self.spark.createDataFrame([(json.dumps(meta),)], "meta string") \
             .coalesce(1).write.mode("overwrite").text(f"{self.path}/_table")
         return self
@@ -79,13 +89,12 @@ class KeyedTable:
                order: Sequence[str] | None = None) -> None:
         """Write one batch of changes.
 
-        Without ``replace_groups`` the batch is first reduced to one row per
-        key (the greatest ``order`` wins, else any row of identical content).
+        The batch is first reduced to one row per key (the greatest ``order``
+        wins, else any row of identical content).
         The batch folder is overwritten, so re-running a batch id is idempotent.
         """
         cols = [f.name for f in self.schema.fields]
-        if not self.replace_groups:
-            changes = latest_per_key(changes, self.keys, list(order or cols), list(changes.columns))
+        changes = latest_per_key(changes, self.keys, list(order or cols), list(changes.columns))
         out = changes.select(*[F.col(f.name).cast(f.dataType) for f in self.schema.fields])
         out.select(*cols).write.mode("overwrite").parquet(self._batch_path(batch_id))
 
@@ -95,22 +104,18 @@ class KeyedTable:
         Readers of the new table resolve one batch instead of many.  The old
         folder is left in place; removing it is the caller's decision.
         """
-        target = KeyedTable(self.spark, path, self.schema, self.keys,
-                            self.replace_groups).declare()
+        target = KeyedTable(self.spark, path, self.schema, self.keys).declare()
         current = self.read()
         cols = [f.name for f in self.schema.fields]
         current.select(*cols).write.mode("overwrite").parquet(target._batch_path(0))
         return target
 
     def read(self) -> DataFrame:
-        """Current rows: per key (or group), the rows of its newest batch."""
+        """Current rows: per key, the row of its newest batch, found in one pass."""
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
-        try:
-            df = self.spark.read.schema(full).parquet(self.path)
-        except Exception:
+        df = read_if_present(self.spark.read.schema(full).parquet, self.path)
+        if df is None:
             return self.spark.createDataFrame([], self.schema)
         cols = [f.name for f in self.schema.fields]
-        newest = df.groupBy(*self.keys).agg(F.max(BATCH_COLUMN).alias("_newest"))
-        cond = [df[k].eqNullSafe(newest[k]) for k in self.keys] + \
-               [df[BATCH_COLUMN] == newest["_newest"]]
-        return df.join(newest, cond, "left_semi").select(*cols)
+        return df.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), BATCH_COLUMN).alias("_newest")) \
+            .select("_newest.*")

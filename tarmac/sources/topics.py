@@ -22,6 +22,7 @@ from tarmac import schemas
 from tarmac.functions.jsontypes import field, parse_document, typed_value, undeclared_json
 from tarmac.operators.ordered import sequence_numbers
 from tarmac.sources.registry import JSON_OPTIONS
+from tarmac.sources.sinks import read_if_present
 
 # Feeds whose typed table keeps undeclared top-level fields as ``extra_json``.
 KEEP_UNDECLARED = {"irops_events"}
@@ -102,10 +103,7 @@ class TopicStore:
         self.path = path.rstrip("/")
 
     def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.path)
-        except Exception:
-            return None
+        return read_if_present(self.spark.read.parquet, self.path)
 
     def append(self, records: DataFrame, order_cols: list[str]) -> None:
         numbered = sequence_numbers(records, ["topic"], order_cols, name="_seq")

@@ -33,7 +33,7 @@ from tarmac.operators import enrichment, notifications
 from tarmac.operators.performance import ARRIVED, DIVERTED
 from tarmac.sources import index as index_src
 from tarmac.sources import topics
-from tarmac.sources.sinks import KeyedTable
+from tarmac.sources.sinks import KeyedTable, read_if_present
 
 FLIGHT_BUCKETS = 64
 
@@ -105,11 +105,11 @@ def ingested_counts(spark: SparkSession, out_dir: str, message_topics: DataFrame
     """Per topic with messages: rows written to its typed table and messages quarantined."""
     parts = []
     for topic in schemas.FEEDS:
-        typed = _read_or_empty(spark, f"{out_dir}/{topic}")
+        typed = read_if_present(spark.read.parquet, f"{out_dir}/{topic}")
         if typed is not None:
             parts.append(typed.select(F.lit(topic).alias("topic"), F.lit(1).alias("typed"),
                                       F.lit(0).alias("bad")))
-    quarantined = _read_or_empty(spark, f"{out_dir}/quarantine")
+    quarantined = read_if_present(spark.read.parquet, f"{out_dir}/quarantine")
     if quarantined is not None:
         parts.append(quarantined.select("topic", F.lit(0).alias("typed"), F.lit(1).alias("bad")))
     present = message_topics.select("topic").distinct()
@@ -126,13 +126,6 @@ def ingested_counts(spark: SparkSession, out_dir: str, message_topics: DataFrame
         F.coalesce("quarantined", F.lit(0)).cast("bigint").alias("quarantined"))
 
 
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 # ----------------------------------------------------------------- enrichment
 
 def stream_enrich_events(events: DataFrame, manifest: DataFrame, out_path: str,
@@ -141,13 +134,16 @@ def stream_enrich_events(events: DataFrame, manifest: DataFrame, out_path: str,
 
     A stream-static left join; the file sink's commit log makes every
     micro-batch land exactly once across restarts.  The passenger summary is
-    computed once when the stream starts and saved beside the output, so
-    micro-batches read the saved summary instead of aggregating all
-    manifests again each time.
+    computed once when the stream first starts and saved beside the output:
+    micro-batches and restarts read the saved summary instead of aggregating
+    all manifests again.
     """
     summary_path = f"{out_path.rstrip('/')}_manifest_summary"
-    enrichment.passenger_summary(manifest).write.mode("overwrite").parquet(summary_path)
-    summary = manifest.sparkSession.read.parquet(summary_path)
+    read = manifest.sparkSession.read.parquet
+    summary = read_if_present(read, summary_path)
+    if summary is None:
+        enrichment.passenger_summary(manifest).write.mode("overwrite").parquet(summary_path)
+        summary = read(summary_path)
     enriched = enrichment.enrich_events(events, summary)
     writer = enriched.writeStream.format("parquet").outputMode("append").option("path", out_path)
     return _start(writer, checkpoint, available_now)
@@ -218,7 +214,7 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
     def stored(path: str, empty: DataFrame, flights: DataFrame, key: str,
                buckets: list[int]) -> DataFrame:
         """Stored rows of the given flights, reading only their buckets."""
-        df = _read_or_empty(spark, path)
+        df = read_if_present(spark.read.parquet, path)
         if df is None or not buckets:
             return empty
         return df.where(F.col("flight_bucket").isin(buckets)) \
@@ -237,9 +233,6 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
             .write.mode("overwrite").partitionBy("flight_bucket").parquet(f"{mf_store}/{suffix}")
 
         changed = new_manifests.select("flight").distinct()
-        changed.select(F.col("flight").alias("flight_number"),
-                       F.lit(batch_id).cast("bigint").alias("manifest_version")) \
-            .write.mode("overwrite").parquet(f"{work_dir}/versions/{suffix}")
         event_only = new_events.where(F.col("flight_number").isNotNull()) \
             .join(changed.withColumnRenamed("flight", "flight_number"), "flight_number",
                   "left_anti")
@@ -262,6 +255,10 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
             .withColumn("manifest_version", F.coalesce("manifest_version", F.lit(-1)))
         recomputed.unionByName(appended).write.mode("overwrite") \
             .parquet(f"{work_dir}/rows/{suffix}")
+        # Only now do readers turn to the new versions: their rows are all there.
+        changed.select(F.col("flight").alias("flight_number"),
+                       F.lit(batch_id).cast("bigint").alias("manifest_version")) \
+            .write.mode("overwrite").parquet(f"{work_dir}/versions/{suffix}")
         # Events without a flight number match no manifest: their rows are final.
         enrichment.enrich_irops_events(new_events.where(F.col("flight_number").isNull()),
                                        no_manifests) \
@@ -273,7 +270,7 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
 
 def current_versions(spark: SparkSession, work_dir: str) -> DataFrame:
     """Per flight number, the batch id of its latest manifest change."""
-    versions = _read_or_empty(spark, f"{work_dir}/versions")
+    versions = read_if_present(spark.read.parquet, f"{work_dir}/versions")
     if versions is None:
         return spark.createDataFrame([], "flight_number string, manifest_version bigint")
     return versions.groupBy("flight_number").agg(F.max("manifest_version").alias("manifest_version"))
@@ -282,7 +279,7 @@ def current_versions(spark: SparkSession, work_dir: str) -> DataFrame:
 def two_sided_result(spark: SparkSession, work_dir: str) -> DataFrame:
     """Current enriched rows of ``stream_enrich_two_sided``."""
     cols = [f.name for f in schemas.ENRICHED_EVENT.fields]
-    rows = _read_or_empty(spark, f"{work_dir}/rows")
+    rows = read_if_present(spark.read.parquet, f"{work_dir}/rows")
     out = spark.createDataFrame([], schemas.ENRICHED_EVENT)
     if rows is not None:
         current = current_versions(spark, work_dir) \
@@ -290,7 +287,7 @@ def two_sided_result(spark: SparkSession, work_dir: str) -> DataFrame:
         kept = rows.join(current, "flight_number", "left") \
             .where(F.col("manifest_version") == F.coalesce("_current", F.lit(-1)))
         out = kept.select(*cols)
-    unmatched = _read_or_empty(spark, f"{work_dir}/enriched_unmatched")
+    unmatched = read_if_present(spark.read.parquet, f"{work_dir}/enriched_unmatched")
     if unmatched is not None:
         out = out.unionByName(unmatched.select(*cols))
     return out
@@ -469,9 +466,8 @@ def stream_index_export(messages: DataFrame, out_dir: str, checkpoint: str,
 def exported_documents(spark: SparkSession, out_dir: str) -> DataFrame:
     """All documents written by ``stream_index_export``."""
     schema = "doc_id string, body string, batch long, index string"
-    try:
-        docs = spark.read.schema(schema).json(f"{out_dir}/documents")
-    except Exception:
+    docs = read_if_present(spark.read.schema(schema).json, f"{out_dir}/documents")
+    if docs is None:
         return spark.createDataFrame([], "index string, doc_id string, body string")
     return docs.select("index", "doc_id", "body")
 

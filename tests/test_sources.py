@@ -9,11 +9,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.sources import files, topics
-from tarmac.sources.sinks import declare_table, insert_into
+from tarmac.sources.sinks import KeyedTable, declare_table, insert_into
 
 
 def write(path, text):
@@ -73,3 +74,24 @@ def test_topic_store_appends_copies_with_new_offsets(spark):
     store.append(recs, ["source_path", "position"])
     out = store.read().where(F.col("topic") == "irops_events").orderBy("msg_offset").collect()
     assert [(r.msg_offset, r.key) for r in out] == [(0, "k1"), (1, "k2"), (2, "k1"), (3, "k2")]
+
+
+def test_last_write_wins_before_and_after_compaction(spark):
+    root = tempfile.mkdtemp(prefix="keyed-")
+    schema = spark.createDataFrame([], "id long, note string").schema
+    table = KeyedTable(spark, f"{root}/table", schema, ["id"])
+    assert table.read().count() == 0
+    for batch in range(5):
+        rows = [(key, None if batch == 4 else f"write {batch}") for key in range(batch, 6)] + [(None, f"write {batch}")]
+        table.upsert(spark.createDataFrame(rows, schema), batch)
+    expected = {0: "write 0", 1: "write 1", 2: "write 2", 3: "write 3", 4: None, 5: None, None: "write 4"}
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, table.compact_to(f"{root}/new").read().collect()))
+    assert {r.id: r.note for r in table.read().collect()} == expected
+
+
+def test_unreadable_topics_raise_and_keep_their_offsets(spark):
+    root = tempfile.mkdtemp(prefix="topics-")
+    write(f"{root}/topic=a/part-0.parquet", "these made-up bytes are no Parquet file")
+    with pytest.raises(Exception, match="(?i)parquet|footer"):
+        topics.TopicStore(spark, root).read().collect()
+    assert topics.TopicStore(spark, f"{root}/none").read().count() == 0

@@ -26,7 +26,7 @@ NEAR_ERRORS = 4
 
 
 def _line_hash(line):
-    """Both halves of the key: two independent 64-bit hashes leave no accidental matches."""
+    """The key of a line: 64 bits that depend on its text and its length."""
     return F.xxhash64(line, F.char_length(line))
 
 

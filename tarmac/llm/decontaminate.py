@@ -11,8 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import islice
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,11 +27,11 @@ BUCKETS = 1 << 20
 SLICE = 1 << 14
 # Words in a larger share of the documents are stop words, which tell no item from another.
 STOP_SHARE = 0.02
-# Dimensions of the latent space, and how often the SVD refines it.
-RANK = 256
+# Passages that share a latent space, which has a dimension for each of them: with fewer, paraphrases
+# get lost.  Items are searched for in blocks of so many passages, which bounds what each task holds.
+BLOCK_PASSAGES = 256
+# How often the SVD refines the latent space.
 PASSES = 2
-# Items are searched for in blocks, which bounds what each task holds.
-BLOCK_ITEMS = 500
 WINDOWS = (16, 32, 64)
 MIN_COSINE = 0.4
 # Share of an item's words that must occur in order.
@@ -128,9 +127,11 @@ class ItemIndex:
         self.item = np.array([i for i, _, _ in passages])
         rows = spark.createDataFrame([(c.tolist(), v.tolist()) for _, c, v in passages],
                                      "columns array<int>, values array<double>")
-        self.basis = randomised_svd(rows, len(self.vocabulary), RANK)
-        latent = np.array([v @ self.basis[c] for _, c, v in passages])
-        self.latent = (latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)).astype(np.float32)
+        basis = randomised_svd(rows, len(self.vocabulary), len(passages))
+        latent = np.array([v @ basis[c] for _, c, v in passages])
+        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        # What each word adds to a window's product with each passage in the latent space.
+        self.products = (basis @ latent.T).astype(np.float32)
 
     def _vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Columns and normalised TF-IDF weights of a passage."""
@@ -157,8 +158,7 @@ class ItemIndex:
             for i in np.flatnonzero(share >= MIN_COSINE ** 2).tolist():
                 a, b = start[i], end[i]
                 inside = np.flatnonzero(known[a:b]) + a
-                vector = weight[inside] @ self.basis[column[inside]]
-                cosine = self.latent @ vector / np.sqrt(all_sums[b] - all_sums[a])
+                cosine = weight[inside] @ self.products[column[inside]] / np.sqrt(all_sums[b] - all_sums[a])
                 for passage in np.flatnonzero(cosine >= MIN_COSINE).tolist():
                     pair = int(text[i]), int(self.item[passage])
                     if cosine[passage] <= found.get(pair, (0.0, 0.0))[0] and found[pair][1] >= MIN_OVERLAP:
@@ -173,6 +173,20 @@ class ItemIndex:
         yield from ((*pair, *scores) for pair, scores in found.items() if scores[1] >= MIN_OVERLAP)
 
 
+def item_blocks(items: Iterable) -> Iterator[list]:
+    """``items`` in lists of at most BLOCK_PASSAGES passages; an item with more has a list of its own."""
+    block, size = [], 0
+    for item in items:
+        passages = -(-len(item.text.split()) // WINDOWS[-1])
+        if block and size + passages > BLOCK_PASSAGES:
+            yield block
+            block, size = [], 0
+        block.append(item)
+        size += passages
+    if block:
+        yield block
+
+
 def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id``, ``cosine`` and ``overlap`` of each document that holds a benchmark item.
 
@@ -185,7 +199,7 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     columns = [c for c in ("item_id", "text", "answer") if c in items.columns]
     source = items.select(*columns).where(F.col("text").rlike(r"[^ \x09-\x0D]")).toLocalIterator()
     weights, result = None, spark.createDataFrame([], schema)
-    while block := list(islice(source, BLOCK_ITEMS)):
+    for block in item_blocks(source):
         weights = word_weights(texts) if weights is None else weights
         index = ItemIndex(spark, block, weights)
 

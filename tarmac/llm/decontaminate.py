@@ -6,7 +6,8 @@
    lies mostly outside the items' vocabulary can't be similar to any item; the
    others are projected and compared with all items by cosine.
 4. A similar pair is a match if most of the item's words follow in order in the
-   text around the window (longest common subsequence) and its answer is there.
+   text around the window (longest common subsequence) and, if the item has an
+   answer, half of the answer's words are there.
 """
 
 from __future__ import annotations
@@ -36,8 +37,6 @@ WINDOWS = (16, 32, 64)
 MIN_COSINE = 0.4
 # Share of an item's words that must occur in order.
 MIN_OVERLAP = 0.6
-# Without an answer column, the item's last words stand for its answer; half of them must occur.
-ANSWER_WORDS = 4
 
 
 def _sum_vectors(parts: DataFrame) -> np.ndarray:
@@ -119,8 +118,7 @@ class ItemIndex:
         self.weights = weights
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashed]))
         answers = [item.answer if "answer" in item else None for item in items]
-        self.answers = [hash_words(*text_bytes(pa.array([answer])))[0].tolist() if answer
-                        else h[-ANSWER_WORDS:].tolist() for answer, h in zip(answers, hashed)]
+        self.answers = [set(hash_words(*text_bytes(pa.array([answer])))[0].tolist()) for answer in answers]
         # Long items are searched for by passages of the longest window.
         passages = [(i, *self._vector(h[a:a + WINDOWS[-1]])) for i, h in enumerate(hashed)
                     for a in range(0, len(h), WINDOWS[-1]) if a == 0 or len(h) - a >= WINDOWS[0]]
@@ -167,7 +165,7 @@ class ItemIndex:
                     around = words[max(bounds[pair[0]], a - len(item)):min(bounds[pair[0] + 1], b + len(item))].tolist()
                     overlap = common_subsequence(item, around) / len(item)
                     answer = self.answers[pair[1]]
-                    if 2 * len(set(answer) & set(around)) >= len(set(answer)):
+                    if 2 * len(answer.intersection(around)) >= len(answer):
                         old = found.get(pair, (0.0, 0.0))
                         found[pair] = max(old[0], float(cosine[passage])), max(old[1], overlap)
         yield from ((*pair, *scores) for pair, scores in found.items() if scores[1] >= MIN_OVERLAP)

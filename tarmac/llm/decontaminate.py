@@ -26,8 +26,11 @@ from tarmac.llm.tokens import hash_words, text_bytes, text_groups
 # Word hashes share this many document frequencies.
 BUCKETS = 1 << 20
 SLICE = 1 << 14
-# Words in a larger share of the documents are stop words, which tell no item from another.
+# Words in a larger share of the documents are stop words, unless an item has them: a frequent item makes
+# its own words frequent.
 STOP_SHARE = 0.02
+STOP_WEIGHT = 0.01
+MIN_ITEM_WEIGHT = 0.5
 # Passages that share a latent space, which has a dimension for each of them: with fewer, paraphrases
 # get lost.  Items are searched for in blocks of so many passages, which bounds what each task holds.
 BLOCK_PASSAGES = 256
@@ -54,8 +57,8 @@ def _sliced(vector: np.ndarray) -> pd.DataFrame:
     return pd.DataFrame({"slice": np.arange(len(parts), dtype=np.int32), "part": parts})
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """Inverse document frequency of each bucket of word hashes, over all documents; next to 0 for stop words."""
+def word_weights(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Inverse document frequency of each bucket of word hashes, over all documents, and which are stop words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS + 1)
         for batch in batches:
@@ -70,7 +73,7 @@ def word_weights(docs: DataFrame) -> np.ndarray:
 
     total = _sum_vectors(docs.select("text").mapInArrow(count, "slice int, part binary"))
     share = (total[:BUCKETS] + 1) / (total[BUCKETS] + 1)
-    return np.where(share > max(STOP_SHARE, 10 / (total[BUCKETS] + 1)), 0.01, -np.log(share)).astype(np.float32)
+    return -np.log(share).astype(np.float32), share > max(STOP_SHARE, 10 / (total[BUCKETS] + 1))
 
 
 def randomised_svd(rows: DataFrame, width: int, rank: int) -> np.ndarray:
@@ -111,12 +114,21 @@ def common_subsequence(a: list, b: list) -> int:
 class ItemIndex:
     """A block of benchmark items in a latent space, and the search for them in texts."""
 
-    def __init__(self, spark, items: list, weights: np.ndarray):
+    def __init__(self, spark, items: list, weights: np.ndarray, stop: np.ndarray):
         self.ids = [item.item_id for item in items]
         hashed = [hash_words(*text_bytes(pa.array([item.text])))[0] for item in items]
         self.words = [h.tolist() for h in hashed]
-        self.weights = weights
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashed]))
+        own = (self.vocabulary % np.uint64(BUCKETS)).astype(np.int64)
+        self.weights = np.where(stop, np.float32(STOP_WEIGHT), weights)
+        self.weights[own] = np.maximum(weights[own], MIN_ITEM_WEIGHT)
+        # Size, stride, least number of known words, and which words are known.
+        self.windows = [(size, size // 4, 0, np.ones(len(self.vocabulary), bool)) for size in WINDOWS]
+        # The shortest windows always have one that lies inside an item, unless the item is shorter than this.
+        # Such items also get windows of their own length at every word, for copies without neighbours.
+        for size in sorted({len(h) for h in hashed if len(h) < WINDOWS[0] + WINDOWS[0] // 4 - 1}):
+            words = np.concatenate([h for h in hashed if len(h) == size])
+            self.windows.append((size, 1, MIN_OVERLAP * size, np.isin(self.vocabulary, words)))
         answers = [item.answer if "answer" in item else None for item in items]
         self.answers = [set(hash_words(*text_bytes(pa.array([answer])))[0].tolist()) for answer in answers]
         # Long items are searched for by passages of the longest window.
@@ -143,17 +155,18 @@ class ItemIndex:
         column = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         known = self.vocabulary[column] == words
         all_sums = np.concatenate(([0], np.cumsum(weight.astype(np.float64) ** 2)))
-        own_sums = np.concatenate(([0], np.cumsum(np.where(known, weight, 0).astype(np.float64) ** 2)))
         found: dict[tuple[int, int], tuple[float, float]] = {}
-        for size in WINDOWS:
-            stride = size // 4
+        for size, stride, least, members in self.windows:
+            own = known & members[column]
+            own_sums = np.concatenate(([0], np.cumsum(np.where(own, weight, 0).astype(np.float64) ** 2)))
+            own_words = np.concatenate(([0], np.cumsum(own)))
             count = np.maximum(np.diff(bounds) - size + stride - 1, 0) // stride + 1
             count[np.diff(bounds) == 0] = 0
             text = np.repeat(np.arange(len(count)), count)
             start = bounds[text] + stride * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
             end = np.minimum(start + size, bounds[text + 1])
             share = (own_sums[end] - own_sums[start]) / np.maximum(all_sums[end] - all_sums[start], 1e-9)
-            for i in np.flatnonzero(share >= MIN_COSINE ** 2).tolist():
+            for i in np.flatnonzero((share >= MIN_COSINE ** 2) & (own_words[end] - own_words[start] >= least)).tolist():
                 a, b = start[i], end[i]
                 inside = np.flatnonzero(known[a:b]) + a
                 cosine = weight[inside] @ self.products[column[inside]] / np.sqrt(all_sums[b] - all_sums[a])
@@ -196,10 +209,10 @@ def contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     columns = [c for c in ("item_id", "text", "answer") if c in items.columns]
     source = items.select(*columns).where(F.col("text").rlike(r"[^ \x09-\x0D]")).toLocalIterator()
-    weights, result = None, spark.createDataFrame([], schema)
+    frequencies, result = None, spark.createDataFrame([], schema)
     for block in item_blocks(source):
-        weights = word_weights(texts) if weights is None else weights
-        index = ItemIndex(spark, block, weights)
+        frequencies = frequencies or word_weights(texts)
+        index = ItemIndex(spark, block, *frequencies)
 
         def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

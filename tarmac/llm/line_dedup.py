@@ -17,8 +17,6 @@ from tarmac.llm.tables import saved
 
 # A line on so many distinct sites is boilerplate.
 MIN_SITES = 10
-# Shorter lines ("Yes.", a closing brace) coincide by chance and stay.
-MIN_LINE_CHARS = 20
 # Sketches have 2^LG_K slots; their standard error is about 1.04 / sqrt(2^LG_K).
 LG_K = 10
 # Estimates within so many standard errors (and one site) of the threshold are counted exactly.
@@ -31,9 +29,9 @@ def _line_hash(line):
 
 
 def line_sites(docs: DataFrame, site: str) -> DataFrame:
-    """``hash``, ``site`` and ``doc_id`` of every line that is long enough to count."""
+    """``hash``, ``site`` and ``doc_id`` of every line that is not blank."""
     lines = docs.select(F.col(site).alias("site"), "doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    return lines.where(F.char_length(F.trim("line")) >= MIN_LINE_CHARS) \
+    return lines.where(F.col("line").rlike(r"[^ \x09-\x0D]")) \
         .select(_line_hash(F.col("line")).alias("hash"), "site", "doc_id")
 
 

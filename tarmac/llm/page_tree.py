@@ -13,6 +13,8 @@ INLINE = frozenset(
 VOID = frozenset("area base col embed hr link meta param source track".split())
 # Elements whose content is no text of the page.
 HIDDEN = frozenset("head script style noscript template iframe svg math select textarea button object canvas".split())
+# Of these, the ones whose content is no markup: without an end tag they reach to the end of the page.
+RAW_TEXT = frozenset("script style textarea".split())
 # Start tags that end an open element of the same kind.
 SELF_CLOSING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                 "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -56,11 +58,28 @@ class Node:
     chars: int = 0  # of the whole subtree, once measured
 
 
+def _ends(source: str, tag: str) -> dict[int, int]:
+    """Where the content of each closed ``tag`` element starts and where its end tag ends."""
+    ends, open_ = {}, []
+    skipped = rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW_TEXT))})\b.*?(?:</\1\s*>|\Z)"
+    tags = rf"<(/?){re.escape(tag)}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
+    for match in re.finditer(f"{skipped}|{tags}", source, re.IGNORECASE | re.DOTALL):
+        if match[2] is None:
+            continue
+        if not match[2]:
+            if not match[0].endswith("/>"):
+                open_.append(match.end())
+        elif open_:
+            ends[open_.pop()] = match.end()
+    return ends
+
+
 def parse_page(source: str) -> Node:
     """The tree of a page's block elements, whatever its markup leaves unclosed."""
     root = node = Node("html", None, 0)
     text: list[str] = []
     state = {"order": 0, "link": 0}
+    closed: dict[str, dict[int, int]] = {}
 
     def flush() -> None:
         joined = _SPACE.sub(" ", html.unescape("".join(text))).strip()
@@ -81,11 +100,16 @@ def parse_page(source: str) -> Node:
         closing, tag = match[1], match[2].lower()
         if tag in HIDDEN:
             if not closing and not match[3].endswith("/"):
-                end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(source, position)
-                if tag == "head":  # an unclosed head ends where the body starts
-                    end = end or re.compile(r"(?=<body)", re.IGNORECASE).search(source, position)
-                if end or tag != "head":
-                    position = end.end() if end else len(source)
+                if tag == "head" or tag in RAW_TEXT:
+                    end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(source, position)
+                    if tag == "head":  # an unclosed head ends where the body starts
+                        end = end or re.compile(r"(?=<body)", re.IGNORECASE).search(source, position)
+                    if end or tag != "head":
+                        position = end.end() if end else len(source)
+                else:  # what follows an unclosed one may be the article, so only its start tag goes
+                    if tag not in closed:
+                        closed[tag] = _ends(source, tag)
+                    position = closed[tag].get(position, position)
             continue
         if tag in INLINE:
             node.tags += 1

@@ -8,6 +8,7 @@ cut is found by dynamic programming over positions.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from math import log10
 
 # Frequent passwords and their parts, most frequent first: the rank is the number of guesses.
@@ -54,19 +55,38 @@ def _alphabet(text: str) -> int:
     return known + 33 * any(not c.isalnum() for c in text) or 100
 
 
-def log10_guesses(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
-    """Least cost of ``value`` over all segmentations, in log10 guesses; 0 if empty."""
-    rank = {word: i + 1 for i, word in enumerate(words)}
-    longest = max(map(len, words), default=0)
+def word_ranks(words: Iterable[str] = ()) -> dict[str, int]:
+    """Ranks of COMMON_WORDS and then ``words``, most frequent first."""
+    return {word: i + 1 for i, word in enumerate(dict.fromkeys([*COMMON_WORDS, *words]))}
+
+
+COMMON_RANKS = word_ranks()
+
+
+def log10_guesses(value: str, rank: dict[str, int] = COMMON_RANKS, longest: int = MAX_WORD,
+                  enough: float = float("inf")) -> float:
+    """Least cost of ``value`` over all segmentations, in log10 guesses; 0 if empty.
+
+    ``longest`` is the length of the longest word in ``rank``.  The search ends
+    with ``enough`` once no segmentation can cost less, so long random values
+    take no longer than short ones.
+    """
     lower = value.lower()
     plain = lower.translate(_LEET)
     single = log10(_alphabet(value))
     best = [0.0] + [float("inf")] * len(value)
+    # The last position that a cheap segmentation reaches, and the end of the last run of repeats.
+    cheap = run = 0
 
     def offer(end: int, cost: float) -> None:
+        nonlocal cheap
         best[end] = min(best[end], cost)
+        if cost < enough:
+            cheap = max(cheap, end)
 
     for i in range(len(value)):
+        if i > cheap:
+            return enough
         here = best[i]
         offer(i + 1, here + single)
         for j in range(i + 3, min(len(value), i + longest) + 1):
@@ -78,9 +98,12 @@ def log10_guesses(value: str, words: tuple[str, ...] = COMMON_WORDS) -> float:
                 offer(match.end(), here + DATE_COST)
         repeat = _REPEAT.match(value, i, min(len(value), i + 64))
         if repeat and repeat.end() - i >= 3:
-            unit = repeat[1]
-            cost = len(unit) * single + log10((repeat.end() - i) // len(unit))
-            offer(repeat.end(), here + cost)
+            unit, end = repeat[1], repeat.end()
+            if end > run:  # the whole run, however long
+                while value.startswith(unit, end):
+                    end += len(unit)
+                run = end + len(unit)
+            offer(end, here + len(unit) * single + log10((end - i) // len(unit)))
         j = i + 1
         while j < len(value) and (lower[j - 1], lower[j]) in _ADJACENT:
             j += 1

@@ -38,6 +38,8 @@ BLOCK_PASSAGES = 256
 PASSES = 2
 WINDOWS = (16, 32, 64)
 MIN_COSINE = 0.4
+# So many windows are compared with all items at once.
+GROUP_WINDOWS = 128
 # Share of an item's words that must occur in order.
 MIN_OVERLAP = 0.6
 
@@ -166,11 +168,17 @@ class ItemIndex:
             start = bounds[text] + stride * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
             end = np.minimum(start + size, bounds[text + 1])
             share = (own_sums[end] - own_sums[start]) / np.maximum(all_sums[end] - all_sums[start], 1e-9)
-            for i in np.flatnonzero((share >= MIN_COSINE ** 2) & (own_words[end] - own_words[start] >= least)).tolist():
-                a, b = start[i], end[i]
-                inside = np.flatnonzero(known[a:b]) + a
-                cosine = weight[inside] @ self.products[column[inside]] / np.sqrt(all_sums[b] - all_sums[a])
-                for passage in np.flatnonzero(cosine >= MIN_COSINE).tolist():
+            near = np.flatnonzero((share >= MIN_COSINE ** 2) & (own_words[end] - own_words[start] >= least))
+            for group in np.split(near, range(GROUP_WINDOWS, len(near), GROUP_WINDOWS)):
+                place = start[group, None] + np.arange(size)
+                inside = place < end[group, None]
+                place = np.minimum(place, len(words) - 1)
+                vectors = np.where(inside & known[place], weight[place], np.float32(0))
+                cosines = np.matmul(vectors[:, None], self.products[column[place]])[:, 0] \
+                    / np.sqrt(all_sums[end[group]] - all_sums[start[group]])[:, None]
+                for row, passage in np.argwhere(cosines >= MIN_COSINE).tolist():
+                    i, cosine = group[row], cosines[row]
+                    a, b = start[i], end[i]
                     pair = int(text[i]), int(self.item[passage])
                     if cosine[passage] <= found.get(pair, (0.0, 0.0))[0] and found[pair][1] >= MIN_OVERLAP:
                         continue

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac.llm import bpe, decontaminate, html_text, kneser_ney, line_dedup, quality, repeated_text, secret_scan, simhash, warc
+from tarmac.llm import (bpe, decontaminate, filter_audit, html_text, kneser_ney, line_dedup, quality, repeated_text,
+                        secret_scan, simhash, toxicity, warc, whitening)
 from tarmac.llm.tables import read_table, saved
 from tarmac.session import new_run_dir
 
@@ -100,3 +101,24 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     trees = html_text.fit_trees(html_text.training_elements(spark))
     return html_text.extract_text(read_table(spark, tables_dir, "pages"), trees) \
         .withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The strongest whitened components of every embedding."""
+    return whitening.whiten_embeddings(read_table(spark, tables_dir, "embeddings"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    return filter_audit.audit_filters(read_table(spark, tables_dir, "documents"),
+                                      read_table(spark, tables_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document with a classifier learned from four fifths of the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    held = toxicity.held_out(F.col("doc_id"))
+    network = toxicity.fit(docs.where(~held), read_table(spark, tables_dir, "labels"))
+    return toxicity.score_documents(docs, network).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "lang", "toxic")

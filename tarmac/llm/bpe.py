@@ -10,7 +10,8 @@ pre-tokenizer of byte-level BPE always splits there and looks no further back,
 so both sides keep exactly the tokens they have in the whole text.
 
 Documents that share a line are placed in the same tasks first, where a
-bounded cache keeps the tokens of recent chunks.
+bounded cache keeps the tokens of recent chunks.  The tokenizer and the cache
+serve all tasks of a Python worker.
 """
 
 from __future__ import annotations
@@ -23,9 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.workers import kept
+
 # Chunks have about this many bytes (a power of two).
 CHUNK_BYTES = 1024
-# Bytes of chunk text and tokens that a task keeps for reuse.
+# Bytes of chunk text and tokens that a Python worker keeps for reuse.
 CACHE_BYTES = 48 << 20
 # Texts are encoded in groups of about this many bytes.
 GROUP_BYTES = 2 << 20
@@ -80,6 +83,11 @@ class Tokenizer:
         return self._flat[at].tobytes().decode("utf-8", "replace")
 
 
+def kept_tokenizer(path: str) -> Tokenizer:
+    """The tokenizer of a file, built once in each Python worker."""
+    return kept(("bpe tokenizer", path), lambda: Tokenizer(path))
+
+
 def piece_bounds(texts: list[bytes]) -> np.ndarray:
     """Where the joined UTF-8 ``texts`` are split into pieces that encode independently."""
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -104,8 +112,8 @@ def piece_bounds(texts: list[bytes]) -> np.ndarray:
 class _Encoder:
     """Encodes texts piece by piece, keeping the tokens of recent pieces."""
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer(path)
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
         self.known: dict[bytes, np.ndarray] = {}
         self.held = 0
 
@@ -152,7 +160,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     schema = pa.schema([("doc_id", pa.int64()), ("token_ids", pa.list_(pa.int32()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(tokenizer_file)
+        encoder = kept(("bpe encoder", tokenizer_file), lambda: _Encoder(kept_tokenizer(tokenizer_file)))
         for batch in batches:
             done = 0
             for group in _groups(batch.column("text")):
@@ -173,7 +181,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with the ``text`` that its ``token_ids`` stand for, special tokens included."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer(tokenizer_file)
+        tokenizer = kept_tokenizer(tokenizer_file)
         for batch in batches:
             offsets = batch.column("token_ids").offsets.to_numpy()
             ids = batch.column("token_ids").values.to_numpy(zero_copy_only=False)

@@ -94,9 +94,11 @@ def _checks(v: Column, path: Column, rule: Rule) -> Column:
 
 def message_breaches(messages: DataFrame, topics: list[str], document: Rule) -> DataFrame:
     """``(topic, msg_offset, path, rule)`` for every breach in the messages of ``topics``."""
-    m = messages.where(F.col("topic").isin(*topics))
-    not_object = unreadable_reason(F.col("value")).isNotNull()
-    v = parse_document(F.col("value"))
+    # Parsed once into a column that all checks read.
+    m = messages.where(F.col("topic").isin(*topics)) \
+        .withColumn("document", parse_document(F.col("value")))
+    v = F.col("document")
+    not_object = unreadable_reason(F.col("value"), v).isNotNull()
     root = F.lit("$")
     members = [_checks(field(v, r.name), F.lit("$." + r.name), r) for r in document.fields]
     all_breaches = F.when(not_object, F.array(_breach(root, "json"))) \

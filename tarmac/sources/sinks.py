@@ -110,12 +110,17 @@ class KeyedTable:
         current.select(*cols).write.mode("overwrite").parquet(target._batch_path(0))
         return target
 
-    def read(self) -> DataFrame:
-        """Current rows: per key, the row of its newest batch, found in one pass."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """Current rows: per key, the row of its newest batch, found in one pass.
+
+        With ``before``, the rows that were current when that batch was written.
+        """
         full = T.StructType(self.schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
         df = read_if_present(self.spark.read.schema(full).parquet, self.path)
         if df is None:
             return self.spark.createDataFrame([], self.schema)
+        if before is not None:
+            df = df.where(F.col(BATCH_COLUMN) < before)
         cols = [f.name for f in self.schema.fields]
         return df.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), BATCH_COLUMN).alias("_newest")) \
             .select("_newest.*")

@@ -28,9 +28,12 @@ from tarmac.sources.sinks import read_if_present
 KEEP_UNDECLARED = {"irops_events"}
 
 
-def unreadable_reason(value: Column) -> Column:
-    """Why a message value cannot be typed, or NULL when it is a JSON object."""
-    parsed = parse_document(value)
+def unreadable_reason(value: Column, document: Column | None = None) -> Column:
+    """Why a message value cannot be typed, or NULL when it is a JSON object.
+
+    ``document`` is the parsed value where the caller has it as a column already.
+    """
+    parsed = parse_document(value) if document is None else document
     starts_object = value.rlike(r"^[ \t\r\n]*\{")
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(F.trim(value, F.lit(" \t\r\n")) == "", F.lit("empty_value"))
@@ -38,9 +41,11 @@ def unreadable_reason(value: Column) -> Column:
             .when(~starts_object, F.lit("not_an_object")))
 
 
-def typed_columns(value: Column, schema: T.StructType, keep_undeclared: bool) -> list[Column]:
-    """Declared fields of a JSON object text, exactly typed, plus ``extra_json`` if kept."""
-    v = parse_document(value)
+def typed_columns(value: Column, v: Column, schema: T.StructType, keep_undeclared: bool) -> list[Column]:
+    """Declared fields of a JSON object, exactly typed, plus ``extra_json`` if kept.
+
+    ``value`` is the object's text and ``v`` the parsed value.
+    """
     # from_json keeps objects and arrays found in string fields as compact text
     # in their original key order; the variant decides whether a type is right.
     string_fields = [f for f in schema.fields if isinstance(f.dataType, T.StringType)]
@@ -61,13 +66,15 @@ def ingest_feed(messages: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
     events, ``extra_json``; ``quarantine`` has ``topic, msg_offset, reason``.
     """
     schema = schemas.FEEDS[topic]
+    # The parsed value is a column of its own, so that the fields read it instead of parsing again.
     m = messages.where(F.col("topic") == topic) \
         .select("topic", "msg_key", "msg_offset", "msg_ts", "value",
-                unreadable_reason(F.col("value")).alias("reason"))
+                parse_document(F.col("value")).alias("document")) \
+        .withColumn("reason", unreadable_reason(F.col("value"), F.col("document")))
     quarantine = m.where(F.col("reason").isNotNull()).select("topic", "msg_offset", "reason")
     good = m.where(F.col("reason").isNull())
     typed = good.select("msg_key", "msg_offset", "msg_ts",
-                        *typed_columns(F.col("value"), schema, topic in KEEP_UNDECLARED))
+                        *typed_columns(F.col("value"), F.col("document"), schema, topic in KEEP_UNDECLARED))
     return typed, quarantine
 
 

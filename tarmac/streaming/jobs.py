@@ -233,10 +233,11 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
             .write.mode("overwrite").partitionBy("flight_bucket").parquet(f"{mf_store}/{suffix}")
 
         changed = new_manifests.select("flight").distinct()
-        event_only = new_events.where(F.col("flight_number").isNotNull()) \
-            .join(changed.withColumnRenamed("flight", "flight_number"), "flight_number",
-                  "left_anti")
-        event_flights = event_only.select(F.col("flight_number").alias("flight")).distinct()
+        # Events without a flight number match no manifest; they stay under version -1.
+        event_only = new_events.join(
+            changed.withColumnRenamed("flight", "flight_number"), "flight_number", "left_anti")
+        event_flights = event_only.select(F.col("flight_number").alias("flight")) \
+            .where(F.col("flight").isNotNull()).distinct()
         # Bucket numbers only: at most FLIGHT_BUCKETS small integers reach the driver.
         changed_b = [r.b for r in changed.select(bucket("flight").alias("b")).distinct().collect()]
         event_b = [r.b for r in event_flights.select(bucket("flight").alias("b"))
@@ -259,10 +260,6 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
         changed.select(F.col("flight").alias("flight_number"),
                        F.lit(batch_id).cast("bigint").alias("manifest_version")) \
             .write.mode("overwrite").parquet(f"{work_dir}/versions/{suffix}")
-        # Events without a flight number match no manifest: their rows are final.
-        enrichment.enrich_irops_events(new_events.where(F.col("flight_number").isNull()),
-                                       no_manifests) \
-            .write.mode("overwrite").parquet(f"{work_dir}/enriched_unmatched/{suffix}")
         batch.unpersist()
 
     return _start(both.writeStream.foreachBatch(write), checkpoint, available_now)
@@ -280,17 +277,16 @@ def two_sided_result(spark: SparkSession, work_dir: str) -> DataFrame:
     """Current enriched rows of ``stream_enrich_two_sided``."""
     cols = [f.name for f in schemas.ENRICHED_EVENT.fields]
     rows = read_if_present(spark.read.parquet, f"{work_dir}/rows")
-    out = spark.createDataFrame([], schemas.ENRICHED_EVENT)
-    if rows is not None:
-        current = current_versions(spark, work_dir) \
-            .withColumnRenamed("manifest_version", "_current")
-        kept = rows.join(current, "flight_number", "left") \
-            .where(F.col("manifest_version") == F.coalesce("_current", F.lit(-1)))
-        out = kept.select(*cols)
-    unmatched = read_if_present(spark.read.parquet, f"{work_dir}/enriched_unmatched")
-    if unmatched is not None:
-        out = out.unionByName(unmatched.select(*cols))
-    return out
+    if rows is None:
+        return spark.createDataFrame([], schemas.ENRICHED_EVENT)
+    return of_current_version(rows, current_versions(spark, work_dir)).select(*cols)
+
+
+def of_current_version(rows: DataFrame, versions: DataFrame) -> DataFrame:
+    """The ``rows`` written under their flight's current manifest version (-1: no manifest yet)."""
+    current = versions.withColumnRenamed("manifest_version", "_current")
+    return rows.join(current, "flight_number", "left") \
+        .where(F.col("manifest_version") == F.coalesce("_current", F.lit(-1))).drop("_current")
 
 
 # ---------------------------------------------------------------- performance

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from tarmac.operators import enrichment, events, notifications, performance
+from tarmac.operators import enrichment, events, notifications, performance, validation
 from tarmac.plans import analytics, core, feeds
+from tarmac.sources import topics
 from tarmac.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct",
@@ -71,3 +72,14 @@ def test_latest_status_aggregates_partially(spark, sf0001):
     plan = plan_text(df)
     assert "partial_max_by" in plan or "max_by" in plan
     assert "Window" not in plan
+
+
+@pytest.mark.parametrize("topic", ["irops_events", "flight_manifest"])
+def test_messages_are_parsed_once_to_filter_and_once_to_type(spark, sf0001, topic):
+    messages = read_table(spark, sf0001, "feed_messages")
+    typed, quarantine = topics.ingest_feed(messages, topic)
+    breaches = validation.validate_event_contracts(messages)
+    for df in (typed, quarantine, breaches):
+        optimized = df._jdf.queryExecution().optimizedPlan().toString()
+        # Each parse stands twice in the plan: its result is checked before it is used.
+        assert 2 <= optimized.count("parseJson(") <= 4

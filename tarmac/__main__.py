@@ -14,13 +14,13 @@ import argparse
 import inspect
 import sys
 
-from tarmac.plans import analytics, core, feeds, flow
+from tarmac.plans import analytics, core, feeds, flow, recovery
 
 
 def jobs() -> dict:
     """Public job functions of the plan modules, by name."""
     found = {}
-    for module in (core, feeds, analytics, flow):
+    for module in (core, feeds, analytics, flow, recovery):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -31,10 +31,15 @@ def row_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_OPTIONS)
 
 
+def registry_value(columns: Sequence[str], header: bytes = DEFAULT_HEADER) -> Column:
+    """The header bytes, then the named columns as JSON."""
+    return F.concat(F.lit(bytearray(header)), F.encode(row_json(columns), "UTF-8"))
+
+
 def encode_registry_json(df: DataFrame, key_column: str | None,
                          header: bytes = DEFAULT_HEADER) -> DataFrame:
     """``(key, value)`` records: the header bytes then the row as JSON."""
-    value = F.concat(F.lit(bytearray(header)), F.encode(row_json(df.columns), "UTF-8"))
+    value = registry_value(df.columns, header)
     key = F.col(key_column).cast("string") if key_column else F.lit(None).cast("string")
     return df.select(key.alias("key"), value.alias("value"))
 

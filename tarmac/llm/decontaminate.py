@@ -1,10 +1,12 @@
 """Finding benchmark items in documents, paraphrased ones included.
 
 1. Document frequencies of all words give TF-IDF weights.
-2. A randomised SVD of the items' TF-IDF passages spans a latent space.
-3. Windows of several lengths slide over every document.  A window whose weight
-   lies mostly outside the items' vocabulary can't be similar to any item; the
-   others are projected and compared with all items by cosine.
+2. A randomised SVD of the items' TF-IDF passages spans a latent space, with far
+   fewer dimensions than there are passages once a benchmark is large.
+3. Every word of a document is projected once.  Windows of several lengths slide
+   over the running sums, so a window's projection is one subtraction.  A window
+   whose weight lies mostly outside the items' vocabulary can't be similar to any
+   item; the others are compared with all items by the cosine in the latent space.
 4. A similar pair is a match if most of the item's words follow in order in the
    text around the window (longest common subsequence) and, if the item has an
    answer, half of the answer's words are there.
@@ -12,6 +14,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -31,15 +34,19 @@ SLICE = 1 << 14
 STOP_SHARE = 0.02
 STOP_WEIGHT = 0.01
 MIN_ITEM_WEIGHT = 0.5
-# Passages that share a latent space, which has a dimension for each of them: with fewer, paraphrases
-# get lost.  Items are searched for in blocks of so many passages, which bounds what each task holds.
-BLOCK_PASSAGES = 256
+# Dimensions of the latent space; at most a third as many as there are passages, but never under LEAST_RANK.
+RANK = 128
+LEAST_RANK = 32
+# Items are searched for in blocks of so many passages, which bounds what each task holds.
+BLOCK_PASSAGES = 4096
 # How often the SVD refines the latent space.
 PASSES = 2
 WINDOWS = (16, 32, 64)
-MIN_COSINE = 0.4
+MIN_COSINE = 0.6
+# Share of a window's weight that must lie in the items' vocabulary.
+MIN_KNOWN = 0.16
 # So many windows are compared with all items at once.
-GROUP_WINDOWS = 128
+GROUP_WINDOWS = 4096
 # Share of an item's words that must occur in order.
 MIN_OVERLAP = 0.6
 
@@ -50,7 +57,10 @@ def _sum_vectors(parts: DataFrame) -> np.ndarray:
         total = np.sum([np.frombuffer(part) for part in rows["part"]], axis=0)
         return pd.DataFrame({"slice": rows["slice"].iloc[:1], "part": [total.tobytes()]})
 
-    rows = parts.groupBy("slice").applyInPandas(add, "slice int, part binary").collect()
+    # In two levels, so that no task takes a part from every other one.
+    some = parts.withColumn("task", F.spark_partition_id() % 64).groupBy("slice", "task") \
+        .applyInPandas(add, "slice int, part binary")
+    rows = some.groupBy("slice").applyInPandas(add, "slice int, part binary").collect()
     return np.concatenate([np.frombuffer(r.part) for r in sorted(rows, key=lambda r: r.slice)])
 
 
@@ -120,6 +130,7 @@ class ItemIndex:
         self.ids = [item.item_id for item in items]
         hashed = [hash_words(*text_bytes(pa.array([item.text])))[0] for item in items]
         self.words = [h.tolist() for h in hashed]
+        self.counts = [Counter(words) for words in self.words]
         self.vocabulary = np.unique(np.concatenate([np.zeros(0, np.uint64), *hashed]))
         own = (self.vocabulary % np.uint64(BUCKETS)).astype(np.int64)
         self.weights = np.where(stop, np.float32(STOP_WEIGHT), weights)
@@ -139,11 +150,11 @@ class ItemIndex:
         self.item = np.array([i for i, _, _ in passages])
         rows = spark.createDataFrame([(c.tolist(), v.tolist()) for _, c, v in passages],
                                      "columns array<int>, values array<double>")
-        basis = randomised_svd(rows, len(self.vocabulary), len(passages))
-        latent = np.array([v @ basis[c] for _, c, v in passages])
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        # What each word adds to a window's product with each passage in the latent space.
-        self.products = (basis @ latent.T).astype(np.float32)
+        basis = randomised_svd(rows, len(self.vocabulary), min(RANK, max(LEAST_RANK, len(passages) // 3)))
+        latent = np.array([v @ basis[c] for _, c, v in passages], np.float32)
+        self.latent = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+        # Where each word of the vocabulary, with its weight, lies in the latent space.
+        self.projected = np.ascontiguousarray((basis * self.weights[own][:, None]).T, np.float32)
 
     def _vector(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Columns and normalised TF-IDF weights of a passage."""
@@ -157,6 +168,9 @@ class ItemIndex:
         column = np.minimum(np.searchsorted(self.vocabulary, words), len(self.vocabulary) - 1)
         known = self.vocabulary[column] == words
         all_sums = np.concatenate(([0], np.cumsum(weight.astype(np.float64) ** 2)))
+        path = np.zeros((len(self.projected), int(known.sum()) + 1), np.float32)
+        np.cumsum(np.take(self.projected, column[known], axis=1), axis=1, out=path[:, 1:])
+        steps = np.concatenate(([0], np.cumsum(known)))
         found: dict[tuple[int, int], tuple[float, float]] = {}
         for size, stride, least, members in self.windows:
             own = known & members[column]
@@ -168,14 +182,11 @@ class ItemIndex:
             start = bounds[text] + stride * (np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count))
             end = np.minimum(start + size, bounds[text + 1])
             share = (own_sums[end] - own_sums[start]) / np.maximum(all_sums[end] - all_sums[start], 1e-9)
-            near = np.flatnonzero((share >= MIN_COSINE ** 2) & (own_words[end] - own_words[start] >= least))
+            near = np.flatnonzero((share >= MIN_KNOWN) & (own_words[end] - own_words[start] >= least))
             for group in np.split(near, range(GROUP_WINDOWS, len(near), GROUP_WINDOWS)):
-                place = start[group, None] + np.arange(size)
-                inside = place < end[group, None]
-                place = np.minimum(place, len(words) - 1)
-                vectors = np.where(inside & known[place], weight[place], np.float32(0))
-                cosines = np.matmul(vectors[:, None], self.products[column[place]])[:, 0] \
-                    / np.sqrt(all_sums[end[group]] - all_sums[start[group]])[:, None]
+                windows = np.take(path, steps[end[group]], axis=1) - np.take(path, steps[start[group]], axis=1)
+                windows /= np.maximum(np.linalg.norm(windows, axis=0), 1e-6)
+                cosines = windows.T @ self.latent.T
                 for row, passage in np.argwhere(cosines >= MIN_COSINE).tolist():
                     i, cosine = group[row], cosines[row]
                     a, b = start[i], end[i]
@@ -184,6 +195,10 @@ class ItemIndex:
                         continue
                     item = self.words[pair[1]]
                     around = words[max(bounds[pair[0]], a - len(item)):min(bounds[pair[0] + 1], b + len(item))].tolist()
+                    # No more words can follow in order than stand there at all.
+                    counts = self.counts[pair[1]]
+                    if sum(map(counts.get, counts.keys() & around)) < MIN_OVERLAP * len(item):
+                        continue
                     overlap = common_subsequence(item, around) / len(item)
                     answer = self.answers[pair[1]]
                     if 2 * len(answer.intersection(around)) >= len(answer):

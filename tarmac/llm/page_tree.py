@@ -9,10 +9,11 @@ from math import log1p
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark nobr q s samp "
-    "small span strike strong sub sup time tt u var wbr".split())
+    "small span strike strong sub sup time tt u var wbr "
+    "math mfenced mfrac mi mn mo mover mroot mrow ms msqrt mstyle msub msubsup msup mtext munder munderover semantics".split())
 VOID = frozenset("area base col embed hr link meta param source track".split())
 # Elements whose content is no text of the page.
-HIDDEN = frozenset("head script style noscript template iframe svg math select textarea button object canvas".split())
+HIDDEN = frozenset("head script style template iframe svg select textarea button object canvas annotation".split())
 # Of these, the ones whose content is no markup: without an end tag they reach to the end of the page.
 RAW_TEXT = frozenset("script style textarea".split())
 # Start tags that end an open element of the same kind.
@@ -37,7 +38,9 @@ ATTRIBUTE_WORDS = (
 _TAG_GROUP = {tag: i for i, tags in enumerate(TAG_GROUPS) for tag in tags.split()}
 _WORD_GROUP = {word: i for i, words in enumerate(ATTRIBUTE_WORDS) for word in words.split()}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
+# What follows a tag's name.  Quotes count only where a value starts, so a stray one hides nothing.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+_TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)({_ATTRIBUTES})>", re.DOTALL)
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 _SPLIT = re.compile(r"[^a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -62,8 +65,8 @@ def _ends(source: str, tag: str) -> dict[int, int]:
     """Where the content of each closed ``tag`` element starts and where its end tag ends."""
     ends, open_ = {}, []
     skipped = rf"<!--.*?(?:-->|\Z)|<({'|'.join(sorted(RAW_TEXT))})\b.*?(?:</\1\s*>|\Z)"
-    tags = rf"<(/?){re.escape(tag)}(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*>"
-    for match in re.finditer(f"{skipped}|{tags}", source, re.IGNORECASE | re.DOTALL):
+    tags = rf"<(/?){re.escape(tag)}(?=[\s/>]){_ATTRIBUTES}>"
+    for match in re.finditer(f"{skipped}|{tags}", source[:source.rfind(">") + 1], re.IGNORECASE | re.DOTALL):
         if match[2] is None:
             continue
         if not match[2]:
@@ -89,7 +92,9 @@ def parse_page(source: str) -> Node:
         text.clear()
 
     position = 0
-    while match := _TOKEN.search(source, position):
+    # No tag ends behind the last ">", however many start there.
+    last = source.rfind(">") if "<!--" not in source[source.rfind(">") + 1:] else len(source)
+    while position <= last and (match := _TOKEN.search(source, position)):
         piece = source[position:match.start()]
         text.append(piece)
         if state["link"]:

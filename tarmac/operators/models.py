@@ -1,20 +1,12 @@
-"""Predictive jobs: diversion risk for airborne flights and arrival delay.
-
-Both build per-flight features with ordinary aggregations and train Spark ML
-models (logistic and linear regression), which fit with distributed
-tree-aggregations over the partitions; nothing is collected to the driver
-except the fitted coefficients.
-
-Diversion risk: a flight's label is whether any of its events has a diverting
-status; its features come only from events *before* its first diversion, so
-the label does not leak into the features.  Flights whose latest status is
-settled train the model; flights whose latest status is still in the air are
-scored.
-
-Arrival delay: the label is the delay of the scheduled operation's landing
-(LANDED events near the scheduled departure, since flight numbers repeat
-across days); features are the schedule (block time, departure hour) and what
-was known early: events timed before the scheduled departure.
+"""Predictive jobs: which flights may divert, and how late they will arrive.
+
+Both learn from single operations (a flight number and one scheduled departure
+of it), and both know of an operation only what its events had said by a fixed
+time after the scheduled departure.  So past and present flights, diverted or
+not, are described alike, and nothing tells the model how a flight ended.
+
+Spark ML fits the models by tree aggregation; only coefficients reach the driver.
+A fifth of the operations is held out and measures them.
 """
 
 from __future__ import annotations
@@ -25,136 +17,121 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvalu
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarmac.functions.jsontypes import json_kind
 from tarmac.functions.text import clean_code
-from tarmac.functions.times import strict_utc
-from tarmac.operators.events import flight_latest_status
-from tarmac.operators.latest import latest_per_key
+from tarmac.functions.times import minutes_between
+from tarmac.operators.operations import events_of_operations, scheduled_block
+from tarmac.session import work_root
 
+OPERATION = ["flight_number", "departure"]
 DIVERSION_STATUSES = ("DIVERTING", "OVERNIGHT_DIVERSION")
-IN_AIR_STATUSES = ("AIRBORNE", "HOLDING", "DIVERTING")
-SETTLED_STATUSES = ("LANDED", "CANCELLED", "RECOVERY_IN_PROGRESS", "OVERNIGHT_DIVERSION",
-                    "GROUND_TRANSPORT_ARRANGED")
-
-RISK_FEATURES = ["events", "holding_events", "weather_events", "max_delay",
-                 "min_fuel_minutes", "alternates_named", "weather_objects"]
-
-
-def diversion_features(events: DataFrame) -> DataFrame:
-    """Per flight: label ``diverted`` and features from events before its first diversion."""
-    e = events.where(F.col("flight_number").isNotNull()).select(
-        "flight_number", "event_type", "delay_minutes", "fuel_remaining_minutes",
-        "alternate_airports", "weather_conditions",
-        clean_code("status").alias("s"), strict_utc("timestamp").alias("t"))
-    first_div = e.where(F.col("s").isin(*DIVERSION_STATUSES)).groupBy("flight_number") \
-        .agg(F.min("t").alias("_first_div"), F.lit(1).alias("_div"))
-    j = e.join(first_div, "flight_number", "left")
-    before = j.where(F.col("_first_div").isNull() | (F.col("t") < F.col("_first_div")))
-    feats = before.groupBy("flight_number").agg(
-        F.count(F.lit(1)).cast("double").alias("events"),
-        F.count_if(F.col("s") == "HOLDING").cast("double").alias("holding_events"),
-        F.count_if(F.col("event_type") == "WEATHER_ALERT").cast("double").alias("weather_events"),
-        F.coalesce(F.max("delay_minutes"), F.lit(0)).cast("double").alias("max_delay"),
-        F.coalesce(F.min("fuel_remaining_minutes"), F.lit(999)).cast("double")
-        .alias("min_fuel_minutes"),
-        F.coalesce(F.sum(F.size(F.coalesce("alternate_airports", F.array()))), F.lit(0))
-        .cast("double").alias("alternates_named"),
-        F.count_if(json_kind(F.try_parse_json("weather_conditions")) == "object")
-        .cast("double").alias("weather_objects"))
-    labels = e.select("flight_number").distinct().join(first_div, "flight_number", "left") \
-        .select("flight_number", F.coalesce("_div", F.lit(0)).cast("double").alias("diverted"))
-    return labels.join(feats, "flight_number", "left").na.fill(0.0, RISK_FEATURES)
-
-
-def diversion_risk_model(events: DataFrame, seed: int = 11) -> tuple[DataFrame, dict]:
-    """Scores for flights still in the air, plus held-out quality of the fitted model.
-
-    Returns ``(scores, metrics)``: scores has flight_number, status (latest,
-    cleaned), divert_probability; metrics has the held-out area under ROC.
+IN_AIR_STATUSES = ("AIRBORNE", "HOLDING")
+# A flight's diversion risk is judged by what was known so long after its scheduled departure.
+RISK_MINUTES = 210
+
+FEATURES = ["latest_delay", "max_delay", "holding", "weather", "low_fuel", "alternates", "block_minutes", "hour"]
+
+
+def _operation_events(events: DataFrame) -> DataFrame:
+    """The events of all operations, saved once because each model reads them several times."""
+    work_root(events.sparkSession)
+    columns = ["event_type", "status", "delay_minutes", "fuel_remaining_minutes", "alternate_airports"]
+    return events_of_operations(events, columns).withColumn("status", clean_code("status")).checkpoint()
+
+
+def known_by(rows: DataFrame, schedule: DataFrame, minutes: int) -> DataFrame:
+    """FEATURES of every operation, from its events up to ``minutes`` after the scheduled departure.
+
+    Repeated events change nothing.  An operation without earlier events has no delay yet.
     """
-    feats = diversion_features(events)
-    latest = flight_latest_status(events).select(
-        "flight_number", clean_code("status").alias("status"))
-    data = feats.join(latest, "flight_number", "left")
-    settled = data.where(F.col("status").isin(*SETTLED_STATUSES))
-    airborne = data.where(F.col("status").isin(*IN_AIR_STATUSES))
-    assembler = VectorAssembler(inputCols=RISK_FEATURES, outputCol="features")
-    lr = LogisticRegression(labelCol="diverted", featuresCol="features", maxIter=50,
-                            regParam=0.01)
-    train, held_out = settled.randomSplit([0.8, 0.2], seed=seed)
-    model = Pipeline(stages=[assembler, lr]).fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="diverted").evaluate(model.transform(held_out)) \
-        if held_out.limit(1).count() else float("nan")
-    scored = model.transform(airborne).select(
-        "flight_number", "status",
-        vector_to_array("probability")[1].alias("divert_probability"))
-    return scored, {"held_out_auc": auc}
-
-
-DELAY_FEATURES = ["block_minutes", "departure_hour", "early_events", "early_max_delay",
-                  "early_first_delay"]
-
-
-def arrival_delay_features(schedule: DataFrame, events: DataFrame,
-                           before_hours: int = 12, after_hours: int = 24) -> DataFrame:
-    """Per scheduled operation that landed: its arrival delay and early-event features.
-
-    A flight number is reused across days, so only events within
-    ``before_hours`` before to ``after_hours`` after the scheduled departure
-    belong to the scheduled operation.  The label is the whole minutes from the
-    scheduled arrival to the last LANDED event of that window; the features
-    use only events up to the scheduled departure.
+    known = rows.where(F.unix_seconds(F.col("event_time").cast("timestamp"))
+                       <= F.unix_seconds(F.col("departure").cast("timestamp")) + 60 * minutes)
+    said = lambda condition: F.coalesce(F.max(condition.cast("double")), F.lit(0.0))
+    found = known.groupBy(*OPERATION).agg(
+        F.max_by("delay_minutes", F.struct("event_time", "delay_minutes")).alias("latest_delay"),
+        F.max("delay_minutes").alias("max_delay"), said(F.col("status") == "HOLDING").alias("holding"),
+        said(F.col("event_type") == "WEATHER_ALERT").alias("weather"),
+        said(F.col("fuel_remaining_minutes") < 60).alias("low_fuel"),
+        said(F.size("alternate_airports") > 0).alias("alternates"))
+    arrival = F.col("departure") + F.col("block")
+    return rows.select(*OPERATION).distinct().join(found, OPERATION, "left") \
+        .join(scheduled_block(schedule), "flight_number", "left") \
+        .withColumns({"hour": F.hour("departure"), "block_minutes": minutes_between(F.col("departure"), arrival)}) \
+        .select(*OPERATION, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FEATURES])
+
+
+def held_out() -> Column:
+    """A fifth of the operations, the same ones in every run."""
+    return F.pmod(F.xxhash64(*OPERATION), F.lit(5)) == 0
+
+
+def _fit(estimator, rows: DataFrame):
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), estimator]).fit(rows)
+
+
+def diversion_risk_model(events: DataFrame, schedule: DataFrame) -> tuple[DataFrame, dict]:
+    """``(scores, metrics)``: the risk of every flight still in the air that has not diverted.
+
+    ``scores`` has ``flight_number, scheduled_departure, status,
+    divert_probability``.  The model learns from operations that have ended and
+    had not diverted by the time they are judged at.  ``metrics`` has the area
+    under ROC for held-out ones (0.5: no better than chance).
     """
-    sched = latest_per_key(schedule.where(F.col("flight_number").isNotNull()),
-                           ["flight_number"], ["msg_offset"],
-                           ["flight_number", "scheduled_departure", "scheduled_arrival"])
-    sched = sched.select(
-        "flight_number", strict_utc("scheduled_departure").alias("dep"),
-        strict_utc("scheduled_arrival").alias("arr")) \
-        .where(F.col("dep").isNotNull() & F.col("arr").isNotNull())
-    sched = sched.select(
-        "flight_number", "dep", "arr",
-        F.timestamp_diff("MINUTE", F.col("dep"), F.col("arr")).cast("double")
-        .alias("block_minutes"),
-        F.hour("dep").cast("double").alias("departure_hour"))
-    e = events.where(F.col("flight_number").isNotNull()).select(
-        "flight_number", "delay_minutes", clean_code("status").alias("s"),
-        strict_utc("timestamp").alias("t"))
-    window = e.join(sched.select("flight_number", "dep", "arr"), "flight_number", "inner") \
-        .where((F.col("t") >= F.col("dep") - F.expr(f"INTERVAL {before_hours} HOURS"))
-               & (F.col("t") <= F.col("dep") + F.expr(f"INTERVAL {after_hours} HOURS")))
-    landed = window.where(F.col("s") == "LANDED").groupBy("flight_number").agg(
-        F.max(F.timestamp_diff("MINUTE", F.col("arr"), F.col("t"))).cast("double")
-        .alias("label"))
-    early = window.where(F.col("t") <= F.col("dep")).groupBy("flight_number").agg(
-        F.count(F.lit(1)).cast("double").alias("early_events"),
-        F.coalesce(F.max("delay_minutes"), F.lit(0)).cast("double").alias("early_max_delay"),
-        F.coalesce(F.min_by("delay_minutes", "t"), F.lit(0)).cast("double")
-        .alias("early_first_delay"))
-    return landed.join(sched.drop("dep", "arr"), "flight_number", "inner") \
-        .join(early, "flight_number", "left").na.fill(0.0, DELAY_FEATURES)
-
-
-def arrival_delay_model(schedule: DataFrame, events: DataFrame,
-                        seed: int = 13) -> tuple[DataFrame, dict]:
-    """Predicted against actual arrival delay per flight, plus held-out error metrics.
-
-    ``metrics`` compares the model's held-out RMSE with predicting the training
-    mean for everyone.
+    rows = _operation_events(events)
+    diverted = F.col("status").isin(*DIVERSION_STATUSES)
+    course = rows.groupBy(*OPERATION).agg(
+        F.min(F.when(diverted, F.coalesce("event_time", "departure"))).alias("turned"),
+        F.max_by("status", F.struct("event_time", "status")).alias("status"))
+    data = known_by(rows, schedule, RISK_MINUTES).join(course, OPERATION) \
+        .withColumn("label", F.col("turned").isNotNull().cast("double"))
+    open_ = F.coalesce(F.col("status").isin(*IN_AIR_STATUSES), F.lit(False)) & F.col("turned").isNull()
+    ended = F.col("turned").isNotNull() | (F.col("status") == "LANDED")
+    late_enough = F.col("turned").isNull() | (minutes_between(F.col("departure"), F.col("turned")) > RISK_MINUTES)
+    past = data.where(ended & late_enough)
+    labels = {r.label for r in past.where(~held_out()).select("label").distinct().collect()}
+    if not labels:
+        return data.where(open_).select("flight_number", F.col("departure").alias("scheduled_departure"), "status",
+                                        F.lit(None).cast("double").alias("divert_probability")), {}
+    model = _fit(LogisticRegression(maxIter=50, regParam=0.01), past.where(~held_out()))
+    judged = model.transform(past.where(held_out()))
+    auc = BinaryClassificationEvaluator().evaluate(judged)
+    # With one label only, Spark's model still gives the probability of both.
+    scores = model.transform(data.where(open_)).select(
+        "flight_number", F.col("departure").alias("scheduled_departure"), "status",
+        F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0)).alias("divert_probability"))
+    return scores, {"held_out_auc": auc}
+
+
+def arrival_delay_model(events: DataFrame, schedule: DataFrame) -> tuple[DataFrame, dict]:
+    """``(predictions, metrics)``: the arrival delay of every operation, by what was known at its scheduled departure.
+
+    ``predictions`` has ``flight_number, scheduled_departure,
+    predicted_delay_minutes, arrival_delay_minutes``; the last is null while
+    the flight has not landed.  Cancelled flights are left out.  ``metrics``
+    compares the held-out error with that of always predicting the mean.
     """
-    data = arrival_delay_features(schedule, events)
-    train, held_out = data.randomSplit([0.8, 0.2], seed=seed)
-    assembler = VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features")
-    model = Pipeline(stages=[assembler, LinearRegression(labelCol="label", regParam=0.1)]) \
-        .fit(train)
-    evaluator = RegressionEvaluator(labelCol="label", metricName="rmse")
-    rmse = evaluator.evaluate(model.transform(held_out))
-    mean = train.agg(F.avg("label")).first()[0] or 0.0
-    baseline = evaluator.evaluate(held_out.withColumn("prediction", F.lit(float(mean))))
-    predicted = model.transform(data).select(
-        "flight_number", F.col("label").cast("int").alias("arrival_delay_minutes"),
-        F.col("prediction").alias("predicted_delay_minutes"))
-    return predicted, {"held_out_rmse": rmse, "mean_baseline_rmse": baseline}
+    rows = _operation_events(events)
+    course = rows.groupBy(*OPERATION).agg(
+        F.max(F.when(F.col("status") == "LANDED", F.col("event_time"))).alias("landed"),
+        F.bool_or(F.coalesce(F.col("status") == "CANCELLED", F.lit(False))).alias("cancelled"))
+    arrival = F.col("departure") + F.col("block")
+    data = known_by(rows, schedule, 0).join(course.where("not cancelled"), OPERATION) \
+        .join(scheduled_block(schedule), "flight_number", "left") \
+        .withColumn("label", minutes_between(arrival, F.col("landed")).cast("double"))
+    landed = data.where(F.col("label").isNotNull())
+    columns = ["flight_number", F.col("departure").alias("scheduled_departure")]
+    if landed.where(~held_out()).isEmpty():
+        return data.select(*columns, F.lit(None).cast("double").alias("predicted_delay_minutes"),
+                           F.lit(None).cast("long").alias("arrival_delay_minutes")), {}
+    model = _fit(LinearRegression(regParam=0.1), landed.where(~held_out()))
+    error = RegressionEvaluator(metricName="rmse")
+    mean = landed.where(~held_out()).agg(F.avg("label")).first()[0]
+    test = landed.where(held_out())
+    metrics = {"held_out_rmse": error.evaluate(model.transform(test)),
+               "mean_baseline_rmse": error.evaluate(test.withColumn("prediction", F.lit(float(mean))))} \
+        if not test.isEmpty() else {}
+    return model.transform(data).select(
+        *columns, F.col("prediction").alias("predicted_delay_minutes"),
+        F.col("label").cast("long").alias("arrival_delay_minutes")), metrics

@@ -187,13 +187,14 @@ def hotel_room_allocation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def diversion_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Divert probability for flights whose latest status is still in the air."""
-    scores, _ = models.diversion_risk_model(_t(spark, tables_dir, "irops_events"))
+    """The risk of diverting for each flight that is still in the air."""
+    scores, _ = models.diversion_risk_model(_t(spark, tables_dir, "irops_events"),
+                                            _t(spark, tables_dir, "flight_schedule"))
     return scores
 
 
 def arrival_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted and actual arrival delay per scheduled flight with a known delay."""
-    predicted, _ = models.arrival_delay_model(_t(spark, tables_dir, "flight_schedule"),
-                                              _t(spark, tables_dir, "irops_events"))
+    """The predicted arrival delay of each operation, beside the actual one once it has landed."""
+    predicted, _ = models.arrival_delay_model(_t(spark, tables_dir, "irops_events"),
+                                              _t(spark, tables_dir, "flight_schedule"))
     return predicted

@@ -48,13 +48,14 @@ def split_schedule_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_feed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files as keyed topic records, appended to topic storage; report written too."""
-    files = _files(spark, tables_dir)
-    records = files_src.load_feed_files(files)
     run_dir = new_run_dir(spark, "load_feed_files")
+    # Saved once: the topics, the report and the result agree even if tasks run again.
+    parsed = create_table_as(files_src.file_records(_files(spark, tables_dir)), f"{run_dir}/file_records")
+    records = files_src.sent_records(parsed)
     store = topics.TopicStore(spark, f"{run_dir}/topics")
     run_together(
         lambda: store.append(records, ["source_path", "position"]),
-        lambda: create_table_as(files_src.ingest_report(files), f"{run_dir}/ingest_report"))
+        lambda: create_table_as(files_src.ingest_report(parsed), f"{run_dir}/ingest_report"))
     return records.select("topic", "key", "value", "source_path")
 
 
@@ -74,7 +75,7 @@ def write_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic: records sent and files that failed in a landing-file load."""
-    return files_src.ingest_report(_files(spark, tables_dir))
+    return files_src.ingest_report(files_src.file_records(_files(spark, tables_dir)))
 
 
 def keyed_feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:

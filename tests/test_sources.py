@@ -30,23 +30,34 @@ def test_landing_folders_from_files(spark):
     write(f"{root}/irops_events/01_a.json", json.dumps({"event_id": "E0"}))
     write(f"{root}/irops_events/03_c.json.nouse", json.dumps({"event_id": "E9"}))
     write(f"{root}/irops_events/04_d.json", "")
+    write(f"{root}/irops_events/05 e+%20é.json", "")
+    write(f"{root}/irops_events/06 f+%20é.json", "{}")
+    write(f"{root}/schedules/empty.json", "")
+    write(f"{root}/reference/flight_manifest_1.json", "")
     write(f"{root}/schedules/s.json", json.dumps({"schedules": [{"flight_number": "F1"}, {}]}))
     write(f"{root}/reference/hotel_inventory_1.json", json.dumps({"location": "OOL"}))
     landing = files.read_landing_files(spark, root)
+    assert landing.count() == 10
     docs = {os.path.basename(r.path): r.value
             for r in files.scan_json_documents(landing).collect()}
     assert docs["02_b.json"] == json.dumps(ev, indent=2)
-    # Spark's file sources make no split for a zero-byte file.
-    assert "04_d.json" not in docs
+    assert docs["04_d.json"] == docs["05 e+%20é.json"] == ""
     scanned = files.scan_event_directory(landing).collect()
     assert [(r.key, r.seq) for r in sorted(scanned, key=lambda r: r.seq)] == \
-        [("01_a", 1), ("02_b", 2)]
+        [("01_a", 1), ("02_b", 2), ("04_d", 3), ("05 e+%20é", 4), ("06 f+%20é", 5)]
     records = {(r.topic, r.key) for r in files.load_feed_files(landing).collect()}
-    assert records == {("irops_events", "01_a"), ("irops_events", "02_b"),
+    assert records == {("irops_events", "01_a"), ("irops_events", "02_b"), ("irops_events", "06 f+%20é"),
                        ("flight_schedule", "F1"), ("flight_schedule", "UNKNOWN"),
                        ("hotel_inventory", "OOL")}
-    report = {r.topic: (r.sent, r.failed) for r in files.ingest_report(landing).collect()}
-    assert report["irops_events"] == (2, 0)
+    report = {r.topic: (r.sent, r.failed) for r in files.ingest_report(files.file_records(landing)).collect()}
+    assert report == {"irops_events": (3, 2), "flight_schedule": (2, 1), "hotel_inventory": (1, 0),
+                      "flight_manifest": (0, 1)}
+
+
+def test_each_landing_file_is_parsed_once(spark):
+    landing = spark.createDataFrame([], "path string, file_name string, folder string, content string")
+    plan = files.file_records(landing)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") <= 2
 
 
 def test_declared_table_is_filled_by_position(spark):

@@ -41,5 +41,5 @@ def test_files_with_trailing_text_fail(spark):
                                     "path string, file_name string, folder string, content string")
     loaded = {(r.topic, r.key, r.value) for r in files.load_feed_files(landing).collect()}
     assert loaded == {("irops_events", "b", '{"a":1,"a":2}'), ("irops_events", "c", "[1]"), ("hotel_inventory", None, "7")}
-    report = {r.topic: (r.sent, r.failed) for r in files.ingest_report(landing).collect()}
+    report = {r.topic: (r.sent, r.failed) for r in files.ingest_report(files.file_records(landing)).collect()}
     assert report == {"irops_events": (2, 1), "flight_schedule": (0, 1), "hotel_inventory": (1, 1)}

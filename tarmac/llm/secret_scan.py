@@ -19,10 +19,11 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.llm.guess_cost import COMMON_RANKS, MAX_WORD, log10_guesses, word_ranks
+from tarmac.llm.tables import saved
 
 KINDS = ("assign", "access", "hex", "guess")
 MIN_LOG10_GUESSES = 10.0
@@ -43,12 +44,22 @@ _CONTEXT = re.compile(
 
 
 def frequent_words(docs: DataFrame) -> list[str]:
-    """The words in most documents, most frequent first, without the values that credential words introduce."""
+    """The words in most documents, most frequent first, without the values that credential words introduce.
+
+    At most ``DICTIONARY_WORDS``: of words that tie at the limit, none is taken.
+    """
     text = F.regexp_replace("text", "(?i)" + _CONTEXT.pattern, " ")
     words = docs.select(F.explode(F.array_distinct(F.split(F.lower(text), r"[^\p{L}]+"))).alias("word"))
     counts = words.where(F.char_length("word").between(*WORD_LETTERS)).groupBy("word").count()
-    return [r.word for r in counts.where(F.col("count") >= MIN_DOCUMENTS)
-            .orderBy(F.desc("count"), "word").limit(DICTIONARY_WORDS).collect()]
+    counts = saved(counts.where(F.col("count") >= MIN_DOCUMENTS), "frequent_words")
+    # Only words above the limit leave their tasks.  Few counts differ, so ranking them is small work.
+    higher = Window.orderBy(F.desc("count"))
+    least = counts.groupBy("count").agg(F.count(F.lit(1)).alias("words")) \
+        .select("count", F.sum("words").over(higher).alias("taken")) \
+        .where(F.col("taken") <= DICTIONARY_WORDS).agg(F.min("count")).first()[0]
+    if least is None:
+        return []
+    return [r.word for r in counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").collect()]
 
 
 def find_spans(text: str, rank: dict[str, int] = COMMON_RANKS, longest: int = MAX_WORD) -> list[tuple[int, int, int]]:
@@ -61,11 +72,14 @@ def find_spans(text: str, rank: dict[str, int] = COMMON_RANKS, longest: int = MA
     if "=" in text or ":" in text:  # each assignment has one of them
         spans += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     if "=" in text or ":" in text or " is " in text:
-        taken = [(start, end) for start, _, end in spans]
+        taken, passed, reach = sorted(spans), 0, 0
         for m in _CONTEXT.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a <= start and end <= b for a, b in taken) \
-                    and log10_guesses(text[start:end], rank, longest, MIN_LOG10_GUESSES) >= MIN_LOG10_GUESSES:
+            # ``reach`` is where the furthest of the fixed spans that start before the value ends.
+            while passed < len(taken) and taken[passed][0] <= start:
+                reach = max(reach, taken[passed][2])
+                passed += 1
+            if end > reach and log10_guesses(text[start:end], rank, longest, MIN_LOG10_GUESSES) >= MIN_LOG10_GUESSES:
                 spans.append((start, 3, end))
     return sorted(spans)
 

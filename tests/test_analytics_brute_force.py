@@ -273,60 +273,51 @@ def test_sample_per_airline(spark, tables_dir):
 
 
 @pytest.mark.parametrize("tables_dir", table_dirs())
-def test_room_allocation_invariants(spark, tables_dir):
-    out = analytics.hotel_room_allocation(spark, tables_dir).collect()
+def test_room_allocation_matches_python_queue(spark, tables_dir):
     from tarmac.sources.tables import read_table
-    rooms = accommodation.room_units(read_table(spark, tables_dir, "hotel_inventory"))
-    supply = Counter((r.airport, r.hotel_id, r.room_type) for r in rooms.collect())
-    used = Counter((r.airport, r.hotel_id, r.room_type) for r in out if r.allocated)
-    # No room type is given out more often than it has rooms.
-    assert not (used - supply)
-    per_airport = defaultdict(lambda: [0, 0, 0])
-    for r in out:
-        per_airport[r.airport][0] += 1
-        per_airport[r.airport][1] += int(r.allocated)
-    for k, v in Counter(a for a, _, _ in supply.elements()).items():
-        per_airport[k][2] = v
-    for airport, (bookings, allocated, units) in per_airport.items():
-        assert allocated == min(bookings, units)
-    # An accessible room never goes to someone without the need while a need waits.
-    for airport in per_airport:
-        rows = [r for r in out if r.airport == airport]
-        waiting = any(r.needs_accessible and not r.allocated for r in rows)
-        given_away = any(r.allocated and r.accessible and not r.needs_accessible for r in rows)
-        assert not (waiting and given_away)
-    keys = Counter((r.airport, r.flight_number, r.pnr) for r in out)
-    assert max(keys.values(), default=1) == 1
-
-
-@pytest.mark.parametrize("tables_dir", table_dirs())
-def test_room_allocation_matches_two_round_simulation(spark, tables_dir):
-    from tarmac.sources.tables import read_table
-    ev = read_table(spark, tables_dir, "irops_events")
-    mf = read_table(spark, tables_dir, "flight_manifest")
-    ho = read_table(spark, tables_dir, "hotel_inventory")
+    ev, mf, ho = (read_table(spark, tables_dir, t) for t in ("irops_events", "flight_manifest", "hotel_inventory"))
     bookings = accommodation.stranded_bookings(ev, mf).collect()
-    rooms = accommodation.room_units(ho).collect()
+    free = defaultdict(lambda: defaultdict(list))
+    lowest = lambda *values: tuple((v is not None, v) for v in values)
+    for r in sorted(accommodation.room_units(ho).collect(), reverse=True, key=lambda r: lowest(
+            r.distance_km, r.rate_aud, r.hotel_id, r.room_type, r.hotel_pos, r.type_pos, r.unit)):
+        free[r.airport][r.accessible, r.beds].append(r)
     expected = {}
-    for airport in {b.airport for b in bookings}:
-        bs = sorted((b for b in bookings if b.airport == airport),
-                    key=lambda b: (b.event_id, b.flight_number, b.pnr))
-        rs = sorted((r for r in rooms if r.airport == airport),
-                    key=lambda r: (r.distance_km, r.rate_aud, r.hotel_id, r.room_type,
-                                   r.hotel_pos, r.type_pos, r.unit))
-        acc_rooms = [r for r in rs if r.accessible]
-        needing = [b for b in bs if b.needs_accessible]
-        served = dict(zip([(b.flight_number, b.pnr) for b in needing], acc_rooms))
-        left = [r for r in rs if not r.accessible] + acc_rooms[len(served):]
-        waiting = [b for b in bs if not b.needs_accessible] + needing[len(served):]
-        served.update(zip([(b.flight_number, b.pnr) for b in waiting], left))
-        for b in bs:
-            room = served.get((b.flight_number, b.pnr))
-            expected[(airport, b.flight_number, b.pnr)] = \
-                (room.hotel_id, room.room_type) if room else None
-    got = {(r.airport, r.flight_number, r.pnr): (r.hotel_id, r.room_type) if r.allocated else None
-           for r in analytics.hotel_room_allocation(spark, tables_dir).collect()}
-    assert got == expected
+    # One booking after the other takes its rooms from what is left.
+    for b in sorted(bookings, key=lambda b: (not b.needs_accessible, -b.passengers, b.event_id, b.flight_number, b.pnr)):
+        rooms = free[b.airport]
+        taken = []
+        for accessible, beds in sorted(rooms, key=lambda k: (k[0] != b.needs_accessible, k[1] < b.passengers,
+                                                             abs(k[1] - b.passengers))):
+            each = math.ceil(b.passengers / beds)
+            if len(rooms[accessible, beds]) >= each:
+                taken = [rooms[accessible, beds].pop() for _ in range(each)]
+                break
+        assert not taken or sum(r.beds for r in taken) >= b.passengers
+        expected[b.airport, b.flight_number, b.pnr] = [(r.hotel_id, r.room_type, r.accessible) for r in taken]
+    out = analytics.hotel_room_allocation(spark, tables_dir).collect()
+    assert len(out) == len(bookings)
+    assert {(r.airport, r.flight_number, r.pnr): [(a.hotel_id, a.room_type, a.accessible) for a in r.assigned]
+            for r in out} == expected
+    assert all((r.rooms, r.allocated) == (len(r.assigned), bool(r.assigned)) for r in out)
+    assert all(r.hotel_id == r.assigned[0].hotel_id for r in out if r.allocated)
+
+
+def test_parties_take_rooms_that_hold_them(spark):
+    # Made-up flights, passengers and hotels.
+    ev = spark.createDataFrame([("E1", "F1", "OVERNIGHT_DIVERSION", "OOL", None)],
+                               "event_id string, flight_number string, status string, current_location string, "
+                               "diversion_airport string")
+    people = [("five", [])] * 5 + [("two", None)] * 2 + [("chair", ["WCHR"]), ("one", [None]), ("late", [])]
+    mf = spark.createDataFrame([("F1", 1, None, None, people)], "flight string, msg_offset long, date string, status string, "
+                               "passengers array<struct<pnr string, ssr_codes array<string>>>")
+    rooms = [("TWIN", 3, 2, False), ("TINY", 1, None, False), ("WIDE", 1, 4, True), ("GONE", 0, 9, False)]
+    ho = spark.createDataFrame([("OOL", 1, [("H", 1.0, [(t, n, 100.0, a, m) for t, n, m, a in rooms])])],
+                               "location string, msg_offset long, hotels array<struct<hotel_id string, "
+                               "distance_from_airport_km double, room_types array<struct<type string, available long, "
+                               "rate_aud double, accessible boolean, max_occupancy long>>>>")
+    got = {r.pnr: [a.room_type for a in r.assigned] for r in accommodation.hotel_room_allocation(ev, mf, ho).collect()}
+    assert got == {"five": ["TWIN"] * 3, "chair": ["WIDE"], "two": [], "late": ["TINY"], "one": []}
 
 
 def test_rotation_closed_form_small(spark):

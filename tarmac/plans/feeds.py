@@ -151,7 +151,8 @@ def replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages sent more than once with the same topic, key and value text."""
     m = _messages(spark, tables_dir).where(F.col("msg_key").isNotNull()
                                            & F.col("value").isNotNull())
-    g = m.groupBy("topic", "msg_key", "value").agg(
+    # A digest stands for the text, so that whole messages are not shuffled.
+    g = m.groupBy("topic", "msg_key", F.sha2(F.col("value").cast("binary"), 256)).agg(
         F.count(F.lit(1)).alias("copies"), F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"))
     return g.where(F.col("copies") >= 2).select("topic", "msg_key", "copies", "first_offset",

@@ -168,9 +168,11 @@ def index_derived_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched events and flight performance rows, decoded from registry JSON, as documents."""
     run_dir = new_run_dir(spark, "index_derived_tables")
     events = read_table(spark, tables_dir, "irops_events")
+    # Only the schema-tagged copy of the enriched events is exported, so it is the only one written.
+    enriched = enrichment.enrich_irops_events(events, read_table(spark, tables_dir, "flight_manifest"))
     run_together(
-        lambda: write_enriched_table(spark, enrichment.enrich_irops_events(
-            events, read_table(spark, tables_dir, "flight_manifest")), run_dir),
+        lambda: create_table_as(registry.encode_registry_json(enriched, key_column=None),
+                                f"{run_dir}/enriched_irops_events_registry"),
         lambda: write_performance_table(spark, performance.flight_performance_winners(
             read_table(spark, tables_dir, "flight_schedule"), events), run_dir))
     return index_src.write_documents(derived_documents(spark, run_dir), f"{run_dir}/documents")

@@ -30,13 +30,17 @@ def index_raw_topics(messages: DataFrame,
     m = messages.where(F.col("topic").isin(*topics)) \
         .select("topic", "msg_offset", "value",
                 unreadable_reason(F.col("value")).alias("reason"))
-    docs = m.where(F.col("reason").isNull()).select(
+    rejected = m.where(F.col("reason").isNotNull()).select("topic", "msg_offset", "reason")
+    return message_documents(m.where(F.col("reason").isNull()), partition), rejected
+
+
+def message_documents(readable: DataFrame, partition: int = 0) -> DataFrame:
+    """One document per message, its value unchanged."""
+    return readable.select(
         F.col("topic").alias("index"),
         F.concat_ws("+", "topic", F.lit(str(partition)), F.col("msg_offset").cast("string"))
         .alias("doc_id"),
         F.col("value").alias("body"))
-    rejected = m.where(F.col("reason").isNotNull()).select("topic", "msg_offset", "reason")
-    return docs, rejected
 
 
 def index_rows(df: DataFrame, index: str) -> DataFrame:

@@ -22,7 +22,7 @@ from tarmac import schemas
 from tarmac.functions.jsontypes import field, parse_document, typed_value, undeclared_json
 from tarmac.operators.ordered import sequence_numbers
 from tarmac.sources.registry import JSON_OPTIONS
-from tarmac.sources.sinks import read_if_present
+from tarmac.sources.sinks import create_table_as, read_if_present
 
 # Feeds whose typed table keeps undeclared top-level fields as ``extra_json``.
 KEEP_UNDECLARED = {"irops_events"}
@@ -59,23 +59,39 @@ def typed_columns(value: Column, v: Column, schema: T.StructType, keep_undeclare
     return cols
 
 
+def typed_rows(readable: DataFrame, topic: str) -> DataFrame:
+    """Typed rows of one feed, from its readable messages with their parsed value in ``document``."""
+    return readable.select("msg_key", "msg_offset", "msg_ts", *typed_columns(
+        F.col("value"), F.col("document"), schemas.FEEDS[topic], topic in KEEP_UNDECLARED))
+
+
 def ingest_feed(messages: DataFrame, topic: str) -> tuple[DataFrame, DataFrame]:
     """``(typed, quarantine)`` for one feed's messages.
 
     ``typed`` has ``msg_key, msg_offset, msg_ts``, the declared fields and, for
     events, ``extra_json``; ``quarantine`` has ``topic, msg_offset, reason``.
     """
-    schema = schemas.FEEDS[topic]
     # The parsed value is a column of its own, so that the fields read it instead of parsing again.
     m = messages.where(F.col("topic") == topic) \
         .select("topic", "msg_key", "msg_offset", "msg_ts", "value",
                 parse_document(F.col("value")).alias("document")) \
         .withColumn("reason", unreadable_reason(F.col("value"), F.col("document")))
     quarantine = m.where(F.col("reason").isNotNull()).select("topic", "msg_offset", "reason")
-    good = m.where(F.col("reason").isNull())
-    typed = good.select("msg_key", "msg_offset", "msg_ts",
-                        *typed_columns(F.col("value"), F.col("document"), schema, topic in KEEP_UNDECLARED))
-    return typed, quarantine
+    return typed_rows(m.where(F.col("reason").isNull()), topic), quarantine
+
+
+QUARANTINE = T.StructType([T.StructField("topic", T.StringType()), T.StructField("msg_offset", T.LongType()),
+                           T.StructField("reason", T.StringType())])
+
+
+def sort_messages(messages: DataFrame, path: str) -> DataFrame:
+    """The feeds' messages saved by topic at ``path``, each with the ``reason`` why it is unreadable, or null.
+
+    Jobs that take several feeds from one log read the whole log only here.
+    """
+    checked = messages.where(F.col("topic").isin(*schemas.FEEDS)).select(
+        "topic", "msg_key", "msg_offset", "msg_ts", "value", unreadable_reason(F.col("value")).alias("reason"))
+    return create_table_as(checked, path, partition_by=["topic"])
 
 
 def keyed_records(df: DataFrame, topic: str, key: Column, fields: list[str]) -> DataFrame:

@@ -36,6 +36,38 @@ from tarmac.sources import topics
 from tarmac.sources.sinks import KeyedTable, read_if_present
 
 FLIGHT_BUCKETS = 64
+# Up to so many flights, Parquet's Bloom filters tell which row groups hold them; Spark turns longer
+# lists into a range (spark.sql.parquet.pushdown.inFilterThreshold).
+LISTED_FLIGHTS = 10
+# What a Bloom filter is sized for: distinct flights in a file of one bucket.
+FLIGHTS_PER_FILE = 10_000
+
+
+def store_by_flight(rows: DataFrame, key: str, path: str) -> None:
+    """Write rows by ``flight_bucket`` so that those of a few flights can be read alone.
+
+    Each file is sorted by flight and has a Bloom filter of its flights.
+    """
+    rows.withColumn("flight_bucket", F.pmod(F.xxhash64(key), F.lit(FLIGHT_BUCKETS))) \
+        .sortWithinPartitions("flight_bucket", key).write.mode("overwrite") \
+        .option(f"parquet.bloom.filter.enabled#{key}", "true") \
+        .option(f"parquet.bloom.filter.expected.ndv#{key}", str(FLIGHTS_PER_FILE)) \
+        .partitionBy("flight_bucket").parquet(path)
+
+
+def of_flights(stored: DataFrame, key: str, flights: DataFrame) -> DataFrame:
+    """Rows of ``store_by_flight`` whose ``key`` is among ``flights`` (column ``flight``, distinct, not null).
+
+    Reads only the flights' buckets and, for a few flights, only row groups that may hold them.
+    """
+    bucket = F.pmod(F.xxhash64("flight"), F.lit(FLIGHT_BUCKETS)).alias("bucket")
+    # At most FLIGHT_BUCKETS small integers and LISTED_FLIGHTS + 1 flights reach the driver.
+    buckets = [r.bucket for r in flights.select(bucket).distinct().collect()]
+    listed = [r.flight for r in flights.limit(LISTED_FLIGHTS + 1).collect()]
+    rows = stored.where(F.col("flight_bucket").isin(buckets))
+    if len(listed) <= LISTED_FLIGHTS:
+        return rows.where(F.col(key).isin(listed))
+    return rows.join(flights.select(F.col("flight").alias(key)), key, "left_semi")
 
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
@@ -208,17 +240,9 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
     no_manifests = spark.createDataFrame([], envelope["manifest"].dataType)
     no_events = spark.createDataFrame([], envelope["event"].dataType)
 
-    def bucket(col: str):
-        return F.pmod(F.xxhash64(col), F.lit(FLIGHT_BUCKETS))
-
-    def stored(path: str, empty: DataFrame, flights: DataFrame, key: str,
-               buckets: list[int]) -> DataFrame:
-        """Stored rows of the given flights, reading only their buckets."""
+    def stored(path: str, empty: DataFrame, flights: DataFrame, key: str) -> DataFrame:
         df = read_if_present(spark.read.parquet, path)
-        if df is None or not buckets:
-            return empty
-        return df.where(F.col("flight_bucket").isin(buckets)) \
-            .join(flights.withColumnRenamed("flight", key), key, "left_semi")
+        return empty if df is None else of_flights(df, key, flights)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -226,11 +250,9 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
         new_events = batch.where("kind = 'event'").select("event.*")
         new_manifests = batch.where("kind = 'manifest'").select("manifest.*") \
             .where(F.col("flight").isNotNull())
-        new_events.where(F.col("flight_number").isNotNull()) \
-            .withColumn("flight_bucket", bucket("flight_number")) \
-            .write.mode("overwrite").partitionBy("flight_bucket").parquet(f"{ev_store}/{suffix}")
-        new_manifests.withColumn("flight_bucket", bucket("flight")) \
-            .write.mode("overwrite").partitionBy("flight_bucket").parquet(f"{mf_store}/{suffix}")
+        store_by_flight(new_events.where(F.col("flight_number").isNotNull()), "flight_number",
+                        f"{ev_store}/{suffix}")
+        store_by_flight(new_manifests, "flight", f"{mf_store}/{suffix}")
 
         changed = new_manifests.select("flight").distinct()
         # Events without a flight number match no manifest; they stay under version -1.
@@ -238,20 +260,16 @@ def stream_enrich_two_sided(spark: SparkSession, events: DataFrame, manifest: Da
             changed.withColumnRenamed("flight", "flight_number"), "flight_number", "left_anti")
         event_flights = event_only.select(F.col("flight_number").alias("flight")) \
             .where(F.col("flight").isNotNull()).distinct()
-        # Bucket numbers only: at most FLIGHT_BUCKETS small integers reach the driver.
-        changed_b = [r.b for r in changed.select(bucket("flight").alias("b")).distinct().collect()]
-        event_b = [r.b for r in event_flights.select(bucket("flight").alias("b"))
-                   .distinct().collect()]
 
         # Flights with changed manifests: every row again, under the new version.
         recomputed = enrichment.enrich_irops_events(
-            stored(ev_store, no_events, changed, "flight_number", changed_b),
-            stored(mf_store, no_manifests, changed, "flight", changed_b)) \
+            stored(ev_store, no_events, changed, "flight_number"),
+            stored(mf_store, no_manifests, changed, "flight")) \
             .withColumn("manifest_version", F.lit(batch_id).cast("bigint"))
         # Other flights: only the new events, under the flight's current version.
         current = current_versions(spark, work_dir)
         appended = enrichment.enrich_irops_events(
-            event_only, stored(mf_store, no_manifests, event_flights, "flight", event_b))
+            event_only, stored(mf_store, no_manifests, event_flights, "flight"))
         appended = appended.join(current, "flight_number", "left") \
             .withColumn("manifest_version", F.coalesce("manifest_version", F.lit(-1)))
         recomputed.unionByName(appended).write.mode("overwrite") \

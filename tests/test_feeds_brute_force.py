@@ -15,6 +15,8 @@ import pytest
 
 from tarmac import schemas
 from tarmac.plans import feeds
+from tarmac.sources import files
+from tarmac.sources.tables import read_table
 
 from feed_tables import table_dirs
 
@@ -348,14 +350,20 @@ def test_route_groups_union_law(spark, tables_dir):
 
 @pytest.mark.parametrize("tables_dir", table_dirs())
 def test_topic_offsets_gapless_in_source_order(spark, tables_dir):
-    out = feeds.write_topic_records(spark, tables_dir).collect()
-    by_topic = {}
-    for r in out:
-        by_topic.setdefault(r.topic, []).append(r.msg_offset)
-    for offsets in by_topic.values():
-        assert sorted(offsets) == list(range(len(offsets)))
-    records = feeds.load_feed_files(spark, tables_dir).collect()
-    assert len(out) == len(records)
+    landing = files.load_feed_files(read_table(spark, tables_dir, "feed_files")).collect()
+    expected = {}
+    for r in sorted(landing, key=lambda r: (r.source_path.encode(), r.position)):
+        sent = expected.setdefault(r.topic, [])
+        sent.append((len(sent), r.source_path, r.position, r.key, r.value))
+    stored = {}
+    for r in feeds.write_topic_records(spark, tables_dir).orderBy("msg_offset").collect():
+        stored.setdefault(r.topic, []).append((r.msg_offset, r.key, r.value))
+    assert stored.keys() == expected.keys()
+    for topic, sent in expected.items():
+        assert [offset for offset, *_ in stored[topic]] == list(range(len(sent)))
+        # Copies of a landing file share path and position, and may stand in either order.
+        place = lambda rows: sorted((path, position, key, value) for _, path, position, key, value in rows)
+        assert place([(o, *sent[o][1:3], k, v) for o, k, v in stored[topic]]) == place(sent)
 
 
 @pytest.mark.parametrize("tables_dir", table_dirs())

@@ -100,6 +100,31 @@ def test_last_write_wins_before_and_after_compaction(spark):
     assert {r.id: r.note for r in table.read().collect()} == expected
 
 
+def test_snapshots_leave_old_batches_unread(spark):
+    root = tempfile.mkdtemp(prefix="snapshots-")
+    schema = spark.createDataFrame([], "id long, note string").schema
+    table = KeyedTable(spark, root, schema, ["id"], compact_every=3)
+    rows = lambda batch: spark.createDataFrame([(batch, f"own {batch}"), (-1, f"shared {batch}")], schema)
+    for batch in [0, 1, 2, 2, 3, 4, 5, 5, 6]:  # batches 2 and 5 run twice, as after a failure
+        table.upsert(rows(batch), batch)
+    current = lambda last: {i: f"own {i}" for i in range(last + 1)} | {-1: f"shared {last}"}
+    assert {r.id: r.note for r in table.read().collect()} == current(6)
+    for before in range(1, 8):
+        assert {r.id: r.note for r in table.read(before=before).collect()} == current(before - 1)
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    assert "(batch" in plan and "> 5)" in plan
+
+
+def test_declared_schema_and_keys_are_kept(spark):
+    root = tempfile.mkdtemp(prefix="declared-keys-")
+    schema = spark.createDataFrame([], "id long, note string").schema
+    KeyedTable(spark, root, schema, ["id"]).declare().declare()
+    other = spark.createDataFrame([], "id string, note string").schema
+    for wrong in (KeyedTable(spark, root, schema, ["note"]), KeyedTable(spark, root, other, ["id"])):
+        with pytest.raises(ValueError, match="declared"):
+            wrong.upsert(spark.createDataFrame([], wrong.schema), 0)
+
+
 def test_unreadable_topics_raise_and_keep_their_offsets(spark):
     root = tempfile.mkdtemp(prefix="topics-")
     write(f"{root}/topic=a/part-0.parquet", "these made-up bytes are no Parquet file")

@@ -11,6 +11,7 @@ import tempfile
 from collections import Counter
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from tarmac import schemas
 from tarmac.operators import enrichment, performance
@@ -82,6 +83,24 @@ def test_two_sided_late_manifest_replaces_null_rows(spark):
     assert len(e1) == 1 and e1[0].vulnerable_count == 1
 
 
+def test_one_flight_is_read_without_the_other_row_groups(spark):
+    base = tempfile.mkdtemp(prefix="by-flight-")
+    for batch in range(4):
+        numbers = range(batch, 4000, 4)
+        jobs.store_by_flight(spark.createDataFrame([(f"F{i}", i) for i in numbers], "flight string, n int").coalesce(1),
+                             "flight", f"{base}/batch={batch}")
+    stored = spark.read.parquet(base)
+    found = jobs.of_flights(stored, "flight", spark.createDataFrame([("F1001",)], "flight string"))
+    assert [r.n for r in found.collect()] == [1001]
+    bucket = {r.b for r in found.select(F.col("flight_bucket").alias("b")).collect()}
+    in_bucket = stored.where(F.col("flight_bucket").isin(bucket)).count()
+    plan = found._jdf.queryExecution().executedPlan()
+    read = plan.collectLeaves().apply(0).metrics().apply("numOutputRows").value()
+    assert 0 < read < in_bucket / 2  # three of four files have no such flight
+    many = spark.createDataFrame([(f"F{i}",) for i in range(0, 4000, 100)], "flight string")
+    assert {r.n for r in jobs.of_flights(stored, "flight", many).collect()} == set(range(0, 4000, 100))
+
+
 def test_performance_stream_takes_late_events_and_newer_schedule(spark):
     base = tempfile.mkdtemp(prefix="perf-")
     sc_src, ev_src = f"{base}/schedule", f"{base}/events"

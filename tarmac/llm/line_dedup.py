@@ -38,16 +38,17 @@ def line_sites(docs: DataFrame, site: str) -> DataFrame:
 def boilerplate(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """``hash`` and ``keeper`` (least document) of lines on at least ``min_sites`` distinct sites."""
     margin = max(1.0, NEAR_ERRORS * 1.04 / 2 ** (LG_K / 2) * min_sites)
+    # One row for each line of a site: however often a line stands there, no later step sees its copies.
+    spots = lines.groupBy("hash", "site").agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper"))
     # A line must occur min_sites times to be on as many sites: the rest need no sketch.
-    frequent = lines.groupBy("hash").agg(F.count("*").alias("n"), F.min("doc_id").alias("keeper")) \
-        .where(F.col("n") >= min_sites).select("hash", "keeper")
-    candidates = lines.join(frequent, "hash").select("hash", "site", "keeper")
+    frequent = spots.groupBy("hash").agg(F.sum("n").alias("total")).where(F.col("total") >= min_sites).select("hash")
+    candidates = saved(spots.join(frequent, "hash").select("hash", "site", "keeper"), "line-sites")
     spread = saved(candidates.groupBy("hash").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("site", LG_K)).alias("sites"), F.min("keeper").alias("keeper")),
         "line-spread")
     near = spread.where(F.abs(F.col("sites") - min_sites) <= margin).select("hash", "keeper")
-    exact = lines.join(near, "hash").select("hash", "site", "keeper").distinct() \
-        .where("site is not null").groupBy("hash").agg(F.count("*").alias("sites"), F.min("keeper").alias("keeper"))
+    exact = candidates.where("site is not null").select("hash").join(near, "hash") \
+        .groupBy("hash", "keeper").agg(F.count("*").alias("sites"))
     sure = spread.where(F.col("sites") - min_sites > margin)
     return sure.select("hash", "keeper").union(exact.where(F.col("sites") >= min_sites).select("hash", "keeper"))
 

@@ -14,6 +14,8 @@ offsets that count from 0 per topic without gaps.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,39 +116,37 @@ def write_kafka_records(records: DataFrame, servers: str) -> None:
 
 
 class TopicStore:
-    """File-backed topics: ``path/topic=<name>/`` Parquet with ``msg_offset, key, value``.
+    """File-backed topics: ``path/load=<name>/topic=<name>/`` Parquet with ``msg_offset, key, value``.
 
     ``append`` numbers new records after the greatest stored offset of each
-    topic, in the order given by ``order_cols``; appending the same records
-    again adds copies with new offsets.
+    topic, in the order given by ``order_cols``.  A load with a name is stored
+    once, however often a scheduler repeats it; without a name, appending the
+    same records again adds copies with new offsets.
     """
 
+    SCHEMA = "msg_offset bigint, key string, value string, load string, topic string"
+
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _stored(self) -> DataFrame | None:
-        return read_if_present(self.spark.read.parquet, self.path)
+    def _stored(self) -> DataFrame:
+        stored = read_if_present(self.spark.read.schema(self.SCHEMA).parquet, self.path)
+        return self.spark.createDataFrame([], self.SCHEMA) if stored is None else stored
 
-    def append(self, records: DataFrame, order_cols: list[str]) -> None:
-        numbered = sequence_numbers(records, ["topic"], order_cols, name="_seq")
+    def append(self, records: DataFrame, order_cols: list[str], load: str | None = None) -> None:
         stored = self._stored()
-        if stored is not None:
-            # The next offset of each topic is fetched before writing, so the
-            # append never reads the folder it writes to.  One row per topic.
-            ends = stored.groupBy("topic").agg((F.max("msg_offset") + 1).alias("_start"))
-            ends = self.spark.createDataFrame(ends.collect(), "topic string, _start bigint")
-            numbered = numbered.join(F.broadcast(ends), "topic", "left")
-        else:
-            numbered = numbered.withColumn("_start", F.lit(None).cast("bigint"))
-        out = numbered.select(
-            "topic", (F.coalesce("_start", F.lit(0)) + F.col("_seq")).alias("msg_offset"),
-            "key", "value")
-        out.write.mode("append").partitionBy("topic").parquet(self.path)
+        if load is not None and not stored.where(F.col("load") == load).isEmpty():
+            return
+        # The next offset of each topic is fetched before writing, so the
+        # append never reads the folder it writes to.  One row per topic.
+        ends = stored.groupBy("topic").agg((F.max("msg_offset") + 1).alias("_start"))
+        ends = self.spark.createDataFrame(ends.collect(), "topic string, _start bigint")
+        numbered = sequence_numbers(records, ["topic"], order_cols, name="_seq").join(F.broadcast(ends), "topic", "left")
+        numbered.select(
+            "topic", (F.coalesce("_start", F.lit(0)) + F.col("_seq")).alias("msg_offset"), "key", "value") \
+            .withColumn("load", F.lit(load or uuid.uuid4().hex)) \
+            .write.mode("append").partitionBy("load", "topic").parquet(self.path)
 
     def read(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame(
-                [], "topic string, msg_offset bigint, key string, value string")
-        return stored.select("topic", "msg_offset", "key", "value")
+        return self._stored().select("topic", "msg_offset", "key", "value")

@@ -87,6 +87,15 @@ def test_topic_store_appends_copies_with_new_offsets(spark):
     assert [(r.msg_offset, r.key) for r in out] == [(0, "k1"), (1, "k2"), (2, "k1"), (3, "k2")]
 
 
+def test_named_loads_are_stored_once(spark):
+    store = topics.TopicStore(spark, os.path.join(tempfile.mkdtemp(prefix="loads-"), "store"))
+    records = lambda key: spark.createDataFrame([("irops_events", key, "{}")], "topic string, key string, value string")
+    for load in ["007", "007", "7", "1e3", "007", "1e3"]:
+        store.append(records(f"k{load}"), ["key"], load=load)
+    assert [(r.msg_offset, r.key) for r in store.read().orderBy("msg_offset").collect()] == \
+        [(0, "k007"), (1, "k7"), (2, "k1e3")]
+
+
 def test_last_write_wins_before_and_after_compaction(spark):
     root = tempfile.mkdtemp(prefix="keyed-")
     schema = spark.createDataFrame([], "id long, note string").schema

@@ -27,7 +27,7 @@ BATCH_COLUMN = "batch"
 # A keyed table saves a snapshot of its rows after so many batches.
 COMPACT_EVERY = 50
 
-SNAPSHOTS = "last_batch long, folder string"
+SNAPSHOTS = "last_batch long, name string"
 
 # Error conditions of a folder that does not exist, and of one without any data file.
 NO_DATA = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
@@ -122,19 +122,19 @@ class KeyedTable:
 
         A re-run batch saves a snapshot of its own, so none is ever rewritten.
         """
-        folder = f"{self.path}/_snapshots/{uuid.uuid4().hex}"
-        self._current(self._snapshot(batch_id), batch_id + 1).write.parquet(folder)
-        self.spark.createDataFrame([(batch_id, folder)], SNAPSHOTS).coalesce(1) \
+        name = uuid.uuid4().hex
+        self._current(self._snapshot(batch_id), batch_id + 1).write.parquet(f"{self.path}/_snapshots/{name}")
+        self.spark.createDataFrame([(batch_id, name)], SNAPSHOTS).coalesce(1) \
             .write.mode("append").parquet(f"{self.path}/_snapshot_list")
 
     def _snapshot(self, before: int | None) -> tuple[int, str] | None:
-        """Last batch and folder of the newest snapshot, of those from earlier batches than ``before``."""
+        """Last batch and name of the newest snapshot, of those from earlier batches than ``before``."""
         listed = read_if_present(self.spark.read.schema(SNAPSHOTS).parquet, f"{self.path}/_snapshot_list")
         if listed is None:
             return None
         if before is not None:
             listed = listed.where(F.col("last_batch") < before)
-        newest = listed.agg(F.max(F.struct("last_batch", "folder")).alias("newest")).first().newest
+        newest = listed.agg(F.max(F.struct("last_batch", "name")).alias("newest")).first().newest
         return newest and tuple(newest)
 
     def compact_to(self, path: str) -> KeyedTable:
@@ -164,9 +164,10 @@ class KeyedTable:
         if before is not None:
             df = df.where(F.col(BATCH_COLUMN) < before)
         if snapshot is not None:
-            last, folder = snapshot
+            last, name = snapshot
             df = df.where(F.col(BATCH_COLUMN) > last).unionByName(
-                self.spark.read.schema(self.schema).parquet(folder).withColumn(BATCH_COLUMN, F.lit(last).cast("long")))
+                self.spark.read.schema(self.schema).parquet(f"{self.path}/_snapshots/{name}")
+                .withColumn(BATCH_COLUMN, F.lit(last).cast("long")))
         cols = [f.name for f in self.schema.fields]
         return df.groupBy(*self.keys).agg(F.max_by(F.struct(*cols), BATCH_COLUMN).alias("_newest")) \
             .select("_newest.*")

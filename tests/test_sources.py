@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import json
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -122,6 +123,9 @@ def test_snapshots_leave_old_batches_unread(spark):
         assert {r.id: r.note for r in table.read(before=before).collect()} == current(before - 1)
     plan = table.read()._jdf.queryExecution().executedPlan().toString()
     assert "(batch" in plan and "> 5)" in plan
+    # A copy without any batch folder still has what the snapshot holds.
+    copy = shutil.copytree(root, f"{root}-copy", ignore=shutil.ignore_patterns("batch=*"))
+    assert {r.id: r.note for r in KeyedTable(spark, copy, schema, ["id"]).read().collect()} == current(5)
 
 
 def test_declared_schema_and_keys_are_kept(spark):

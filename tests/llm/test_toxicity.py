@@ -50,6 +50,21 @@ def test_nothing_to_learn_from(spark, tables):
     assert toxicity.score_documents(docs.limit(0), network).count() == 0
 
 
+def test_every_labelled_text_is_learned_from(spark, monkeypatch):
+    texts = [f"plain{i} words" for i in range(4000)] + ["long " * 6000, "plain1 words"]
+    docs = spark.createDataFrame([(i, text, "en") for i, text in enumerate(texts)], "doc_id long, text string, lang string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id = 4001 as int) toxic")
+    known = {r.text: r.toxic for r in toxicity.labelled_texts(docs, labels).collect()}
+    assert known == {text: int(text == "plain1 words") for text in texts}
+    seen = []
+    monkeypatch.setattr(toxicity, "new_network", lambda counts, sizes, old=toxicity.new_network: seen.append(
+        (counts, sizes)) or old(counts, sizes))
+    monkeypatch.setattr(toxicity, "VISITS", 1)
+    toxicity.fit(docs, labels)
+    (counts, sizes), = seen
+    assert sizes.sum() > 3000 and counts.max() == sizes[0]
+
+
 def test_words_and_stems_ignore_case_and_punctuation():
     texts = ["Idle, idle", "", "!", "idlers x", "é"]
     features, bounds = toxicity.hash_features(*text_bytes(pa.array(texts)))
